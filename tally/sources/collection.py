@@ -17,5 +17,5 @@ def from_collection(spark: SparkSession, values: Sequence, value_type=StringType
     """
     schema = StructType([StructField("pos", LongType(), False), StructField("v", value_type, True)])
     rows = [(i, v) for i, v in enumerate(values)]
-    slices = num_slices or spark.sparkContext.defaultParallelism
-    return spark.createDataFrame(rows, schema).repartitionByRange(max(1, min(slices, len(rows) or 1)), "pos")
+    slices = max(1, min(num_slices or spark.sparkContext.defaultParallelism, len(rows) or 1))
+    return spark.createDataFrame(rows, schema).repartitionByRange(slices, "pos")
