@@ -18,6 +18,7 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf, udtf
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -29,7 +30,7 @@ def _last_segment(lines: pd.Series) -> pd.Series:
     return lines.map(lambda s: s.rpartition("/")[2] if isinstance(s, str) else None)
 
 
-last_segment = pandas_udf(_last_segment, "string")
+last_segment = pandas_udf(_last_segment, StringType())
 
 
 # --- table function --------------------------------------------------------------------
@@ -44,7 +45,7 @@ def split_on_space(text: str) -> list[str]:
     return pieces
 
 
-@udtf(returnType="pos bigint, tag string")
+@udtf(returnType=StructType([StructField("pos", LongType()), StructField("tag", StringType())]))
 class SplitTags:
     """One row per space-separated tag of a string, with its 0-based position."""
 

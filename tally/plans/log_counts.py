@@ -13,7 +13,7 @@ from tally.operators import keyed, layout
 from tally.operators.sketches import approx_distinct, approx_quantiles, heavy_hitters
 from tally.operators.udfs import udf_item
 from tally.operators.urllog import group_item_counts, parse_lines, valid_hits
-from tally.plans.rankings import BY_HITS, item_popularity_of
+from tally.plans.rankings import by_hits, item_popularity_of
 from tally.operators.positions import dense_positions
 from tally.sources.tables import log_lines, read_table
 
@@ -168,7 +168,7 @@ def combine_by_key_list(spark: SparkSession, data_dir: str) -> DataFrame:
 def sort_by_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """Item popularity with ``pos`` = 1-based position by cnt descending, then item."""
     counts = item_popularity_of(log_lines(spark, data_dir))
-    positioned = dense_positions(counts, list(BY_HITS), "_pos")
+    positioned = dense_positions(counts, by_hits(), "_pos")
     return positioned.select((F.col("_pos") + 1).alias("pos"), "item", "cnt").orderBy("pos")
 
 

@@ -18,7 +18,7 @@ from tally.operators.positions import dense_positions
 from tally.operators.ranking import top_n_per_group
 from tally.operators import sinks
 from tally.operators.urllog import group_item_counts, parse_lines, valid_hits
-from tally.plans.rankings import BY_HITS, item_popularity_of
+from tally.plans.rankings import by_hits, item_popularity_of
 from tally.session import local_path, new_output_dir
 from tally.sources.tables import ACCESS_LOG_SCHEMA, log_lines, read_table
 from tally.sources.text import scan_grouped_text
@@ -41,7 +41,7 @@ def group_top_n_export(spark: SparkSession, data_dir: str, n: int = 3,
     path = out_dir or new_output_dir(spark, "group_counts")
     counts = group_item_counts(log_lines(spark, data_dir)).checkpoint(eager=True)
     sinks.write_lines_per_group(counts, "grp", count_line(), path)
-    return top_n_per_group(counts, ["grp"], BY_HITS, n).select("grp", "item", "cnt", "rnk")
+    return top_n_per_group(counts, ["grp"], by_hits(), n).select("grp", "item", "cnt", "rnk")
 
 
 def grouped_text_sink(spark: SparkSession, data_dir: str,
@@ -69,7 +69,7 @@ def text_sink(spark: SparkSession, data_dir: str, out_dir: str | None = None) ->
         F.regexp_extract("line", _ITEM_LINE, 1).alias("item"),
         F.regexp_extract("line", _ITEM_LINE, 2).cast("bigint").alias("cnt"),
     )
-    return dense_positions(parsed, list(BY_HITS)).select("pos", "line")
+    return dense_positions(parsed, by_hits()).select("pos", "line")
 
 
 def _sqlite_store(spark: SparkSession, label: str):

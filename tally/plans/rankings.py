@@ -14,7 +14,9 @@ from tally.operators.ranking import nested_top_n, top_n_per_group
 from tally.operators.urllog import group_item_counts, valid_hits
 from tally.sources.tables import log_lines, read_table
 
-BY_HITS = (F.col("cnt").desc(), F.col("item").asc())
+def by_hits() -> list:
+    """Most hits first, ties by item in code point order."""
+    return [F.col("cnt").desc(), F.col("item").asc()]
 
 
 def item_popularity_of(lines: DataFrame, line_col: str = "line") -> DataFrame:
@@ -24,7 +26,7 @@ def item_popularity_of(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """
     items = lines.where(F.col(line_col).isNotNull()).select(url_item(line_col).alias("item"))
     counts = items.groupBy("item").agg(F.count(F.lit(1)).alias("cnt"))
-    return counts.orderBy(*BY_HITS)
+    return counts.orderBy(*by_hits())
 
 
 def item_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,13 +37,13 @@ def item_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
 def group_top_n(spark: SparkSession, data_dir: str, n: int = 3) -> DataFrame:
     """The ``n`` most visited items of every group: ``grp, item, cnt, rnk``."""
     counts = group_item_counts(log_lines(spark, data_dir))
-    return top_n_per_group(counts, ["grp"], BY_HITS, n).select("grp", "item", "cnt", "rnk")
+    return top_n_per_group(counts, ["grp"], by_hits(), n).select("grp", "item", "cnt", "rnk")
 
 
 def group_top_n_nested(spark: SparkSession, data_dir: str, n: int = 3) -> DataFrame:
     """One row per group: ``grp, top = array<struct<rnk, item, cnt>>`` in rank order."""
     counts = group_item_counts(log_lines(spark, data_dir))
-    return nested_top_n(counts, "grp", BY_HITS, n, ["item", "cnt"])
+    return nested_top_n(counts, "grp", by_hits(), n, ["item", "cnt"])
 
 
 def featured_subjects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,7 +66,7 @@ def top_n_for_groups(
         groups.select(F.col(group_col).alias("grp"), order_col), "grp"
     )
     counts = hits.groupBy(order_col, "grp", "item").agg(F.count(F.lit(1)).alias("cnt"))
-    top = top_n_per_group(counts, ["grp"], BY_HITS, n)
+    top = top_n_per_group(counts, ["grp"], by_hits(), n)
     return top.select(order_col, "grp", "item", "cnt", "rnk").orderBy(order_col, "rnk")
 
 
@@ -79,7 +81,7 @@ def daily_group_top_n(spark: SparkSession, data_dir: str, n: int = 3) -> DataFra
     hits = valid_hits(log.select("rec_id", "hit_ts", "line"), keep=["rec_id", "hit_ts"])
     once = drop_redelivered(hits.select("rec_id", utc_date("hit_ts").alias("day"), "grp", "item"))
     counts = once.groupBy("day", "grp", "item").agg(F.count(F.lit(1)).alias("cnt"))
-    return top_n_per_group(counts, ["day", "grp"], BY_HITS, n).select(
+    return top_n_per_group(counts, ["day", "grp"], by_hits(), n).select(
         "day", "grp", "item", "cnt", "rnk"
     )
 

@@ -18,7 +18,9 @@ from tally.operators.sketches import approx_distinct
 from tally.session import new_output_dir
 from tally.sources.tables import read_table
 
-BY_FREQUENCY = (F.col("cnt").desc(), F.col("word").asc())
+def by_frequency() -> list:
+    """Most frequent first, ties by word in code point order."""
+    return [F.col("cnt").desc(), F.col("word").asc()]
 
 # '(word,cnt)': the word is everything up to the last comma, cnt the digits after it.
 _TUPLE_LINE = r"(?s)^\((.*),(\d+)\)$"
@@ -39,7 +41,7 @@ def count_words(words: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
 
 def word_count_of(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Occurrences of every token, most frequent first, ties by word."""
-    return count_words(words_of(lines, line_col)).orderBy(*BY_FREQUENCY)
+    return count_words(words_of(lines, line_col)).orderBy(*by_frequency())
 
 
 def save_word_count(counts: DataFrame, path: str) -> DataFrame:
@@ -51,7 +53,7 @@ def save_word_count(counts: DataFrame, path: str) -> DataFrame:
         F.regexp_extract("value", _TUPLE_LINE, 1).alias("word"),
         F.regexp_extract("value", _TUPLE_LINE, 2).cast("bigint").alias("cnt"),
     )
-    return parsed.orderBy(*BY_FREQUENCY)
+    return parsed.orderBy(*by_frequency())
 
 
 def word_count(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -80,7 +82,7 @@ def word_count_per_file(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_words_per_file(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
     """The ``n`` most frequent words of each file, ties by word."""
     counts = word_count_per_file(spark, data_dir)
-    return top_n_per_group(counts, ["file_name"], BY_FREQUENCY, n).select(
+    return top_n_per_group(counts, ["file_name"], by_frequency(), n).select(
         "file_name", "word", "cnt", "rnk"
     )
 
@@ -96,16 +98,16 @@ def flat_map_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_k(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The ``k`` most frequent words; a bounded top-k, not a full sort."""
     counts = count_words(words_of(_lines(spark, data_dir)))
-    top = counts.orderBy(*BY_FREQUENCY).limit(max(int(k), 0))
+    top = counts.orderBy(*by_frequency()).limit(max(int(k), 0))
     # At most k rows remain, so numbering them in one window is bounded by k.
-    rank = F.row_number().over(Window.orderBy(*BY_FREQUENCY)).cast("bigint")
+    rank = F.row_number().over(Window.orderBy(*by_frequency())).cast("bigint")
     return top.select(rank.alias("rnk"), "word", "cnt").orderBy("rnk")
 
 
 def sort_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word counts swapped to (cnt, word), sorted by cnt descending, then word."""
     counts = count_words(words_of(_lines(spark, data_dir)))
-    positioned = dense_positions(counts, list(BY_FREQUENCY), "_pos")
+    positioned = dense_positions(counts, by_frequency(), "_pos")
     return positioned.select((F.col("_pos") + 1).alias("pos"), "cnt", "word").orderBy("pos")
 
 

@@ -16,7 +16,7 @@ from tally.functions.urls import url_item
 from tally.operators.ranking import top_n_per_group
 from tally.operators.urllog import group_item_counts, valid_hits
 from tally.plans.outputs import CLEAN_COLUMNS, QUARANTINE_COLUMNS, validated_records
-from tally.plans.rankings import BY_HITS
+from tally.plans.rankings import by_hits
 from tally.session import new_output_dir
 from tally.sources.tables import ACCESS_LOG_SCHEMA
 
@@ -130,7 +130,7 @@ def stream_group_top_n(spark: SparkSession, data_dir: str, n: int = 3,
                   checkpoint)
     current = latest_values(spark, output, ["grp", "item"], ["cnt"],
                             "grp string, item string, cnt bigint")
-    return top_n_per_group(current, ["grp"], BY_HITS, n).select("grp", "item", "cnt", "rnk")
+    return top_n_per_group(current, ["grp"], by_hits(), n).select("grp", "item", "cnt", "rnk")
 
 
 def stream_log_dedup(spark: SparkSession, data_dir: str, out_dir: str | None = None,
