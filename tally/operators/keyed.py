@@ -80,8 +80,23 @@ def group_rows(df: DataFrame, group_col: str, fields: Sequence[str], order: Sequ
     return collected.select(group_col, strip.alias(out))
 
 
-def ordered_values(df: DataFrame, key: str, value: str, order: str, out: str) -> DataFrame:
-    """All values of each key as a list in ``order``, duplicates kept."""
+def ordered_values(df: DataFrame, key: str, value: str, order: str, out: str,
+                   run_rows: int | None = None) -> DataFrame:
+    """All values of each key as a list in ``order``, duplicates kept.
+
+    With ``run_rows`` (for an integer ``order``) a key's rows are first gathered and
+    sorted in runs of ``order div run_rows``, one run per task, and the sorted runs are
+    then joined end to end. A key holding a large share of all rows is then sorted by
+    many tasks, and its final task only concatenates sorted runs.
+    """
     entries = F.struct(F.col(order).alias("o"), F.col(value).alias("v"))
-    collected = df.groupBy(key).agg(F.sort_array(F.collect_list(entries)).alias("_all"))
-    return collected.select(key, F.transform("_all", lambda e: e["v"]).alias(out))
+    if not run_rows:
+        collected = df.groupBy(key).agg(F.sort_array(F.collect_list(entries)).alias("_all"))
+        return collected.select(key, F.transform("_all", lambda e: e["v"]).alias(out))
+    run = F.floor(F.col(order) / F.lit(int(run_rows))).cast("bigint").alias("_run")
+    runs = df.groupBy(key, run).agg(F.sort_array(F.collect_list(entries)).alias("_sorted"))
+    pieces = runs.select(
+        key, F.struct("_run", F.transform("_sorted", lambda e: e["v"]).alias("_vs")).alias("_piece")
+    )
+    collected = pieces.groupBy(key).agg(F.sort_array(F.collect_list("_piece")).alias("_runs"))
+    return collected.select(key, F.flatten(F.transform("_runs", lambda r: r["_vs"])).alias(out))

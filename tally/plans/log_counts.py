@@ -120,20 +120,19 @@ def item_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def group_skew_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each group's hits, share of all valid hits, distinct items and rank by hits.
 
-    The share needs the total; it comes from a window over the per-group summary, which
-    has one row per group.
+    The rank comes from distributed dense positions rather than one global window, so
+    many groups never meet in one task. The positions are checkpointed, so the total
+    for the share is one scalar read back from that checkpoint, not a second log scan.
     """
-    from pyspark.sql import Window
-
     summary = _group_summary(spark, data_dir)
-    everything = Window.partitionBy(F.lit(0))
-    rank = Window.orderBy(F.col("hits").desc(), F.col("grp").asc())
-    return summary.select(
+    positioned = dense_positions(summary, [F.col("hits").desc(), F.col("grp").asc()], "_pos")
+    total = positioned.agg(F.sum("hits")).first()[0] or 0
+    return positioned.select(
         "grp",
         "hits",
-        (F.col("hits") / F.sum("hits").over(everything)).alias("share"),
+        (F.col("hits") / F.lit(total).cast("double")).alias("share"),
         F.col("items").alias("n_items"),
-        F.row_number().over(rank).cast("bigint").alias("rnk"),
+        (F.col("_pos") + 1).cast("bigint").alias("rnk"),
     )
 
 
@@ -159,10 +158,14 @@ def udf_scalar(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def combine_by_key_list(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per log file: its valid lines' items in line order, repeats kept."""
+    """Per log file: its valid lines' items in line order, repeats kept.
+
+    Lines are sorted in runs of 65536 line numbers before a file's runs are joined, so
+    one very large file is sorted by many tasks.
+    """
     hits = valid_hits(_log(spark, data_dir).select("src_file", "line_no", "line"),
                       keep=["src_file", "line_no"])
-    return keyed.ordered_values(hits, "src_file", "item", "line_no", "items")
+    return keyed.ordered_values(hits, "src_file", "item", "line_no", "items", run_rows=1 << 16)
 
 
 def sort_by_value(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -131,6 +131,20 @@ def test_zip_then_list_per_key(spark):
     assert lists == {1: ["dog", "cat", "turkey"], 2: ["gnu", "salmon", "rabbit", "wolf", "bear", "bee"]}
 
 
+def test_ordered_values_in_runs_match_one_sort(spark):
+    # A hot key spread over many runs, a key with a null value, repeated positions.
+    rows = [("hot", i, f"v{(i * 7) % 13}") for i in range(200)]
+    rows += [("cold", 5, "x"), ("cold", 5, "x"), ("cold", 1, None), ("lone", 999, "z")]
+    df = spark.createDataFrame(rows, "k string, pos bigint, v string").repartition(5)
+    expect = {}
+    for k, pos, v in sorted(rows, key=lambda r: (r[0], r[1], r[2] or "")):
+        expect.setdefault(k, []).append(v)
+    for run_rows in (None, 1, 16, 1000):
+        got = {r["k"]: r["vs"] for r in
+               keyed.ordered_values(df, "k", "v", "pos", "vs", run_rows=run_rows).collect()}
+        assert got == expect, run_rows
+
+
 def test_zip_of_unequal_lengths_fails(spark):
     left = spark.createDataFrame([(0, 1), (1, 2)], "i bigint, k bigint")
     right = spark.createDataFrame([(0, "x")], "j bigint, v string")
