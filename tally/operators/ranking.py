@@ -31,6 +31,31 @@ def top_n_per_group(
     return ranked.withColumn(rank_col, F.col("_rn").cast("bigint")).drop("_rn")
 
 
+def top_n_with_ties(
+    df: DataFrame,
+    group_cols: Sequence[str],
+    value_col: str,
+    n: int,
+    tiebreak: Sequence[Column],
+    rank_col: str = "rnk",
+) -> DataFrame:
+    """Rows whose rank by ``value_col`` descending is at most ``n``; ties at the cut are kept.
+
+    The rank is the competition rank: 1 + the number of rows of the group with a larger
+    value, so every row tied with the ``n``-th row stays. Only the ``n`` first rows per
+    group (cut by ``tiebreak``) are ranked in a window; every value they hold is at least
+    the ``n``-th value, and every larger value is among them. Joining all rows with those
+    (group, value, rank) entries brings back the tied rows without any window over a
+    whole group. ``value_col`` must not be null.
+    """
+    first = top_n_per_group(df, group_cols, [F.col(value_col).desc(), *tiebreak], n, "_rn")
+    by_value = Window.partitionBy(*group_cols).orderBy(F.col(value_col).desc())
+    ranks = first.select(
+        *group_cols, value_col, F.rank().over(by_value).cast("bigint").alias(rank_col)
+    ).distinct()
+    return df.join(ranks, [*group_cols, value_col])
+
+
 def nested_top_n(
     df: DataFrame,
     group_col: str,

@@ -15,6 +15,7 @@ from tally.operators.udfs import udf_item
 from tally.operators.urllog import group_item_counts, parse_lines, valid_hits
 from tally.plans.rankings import by_hits, item_popularity_of
 from tally.operators.positions import dense_positions
+from tally.operators.running import running_totals
 from tally.sources.tables import log_lines, read_table
 
 
@@ -202,3 +203,28 @@ def approx_item_count_quantiles(spark: SparkSession, data_dir: str) -> DataFrame
     """Approximate quantiles 0.5, 0.9 and 0.99 of the per-(grp, item) hit counts."""
     counts = group_item_counts(log_lines(spark, data_dir))
     return approx_quantiles(counts, "cnt", [0.5, 0.9, 0.99])
+
+
+def item_share_within_group(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each item's share of its group's valid hits, and the running share by popularity.
+
+    Items of a group are ranked by cnt descending, then item. ``cum_share`` is the share
+    of the group's hits taken by this item and every item ranked above it, which shows
+    how few items carry a group. The running sums are computed over a range layout on
+    (grp, rank order), so a group with very many items is cut across tasks instead of
+    landing in one window partition.
+    """
+    counts = group_item_counts(log_lines(spark, data_dir)).withColumn("_one", F.lit(1))
+    order = [F.col("cnt").desc(), F.col("item").asc()]
+    summed = running_totals(counts, "grp", order, ["cnt", "_one"])
+    hits = F.col("cnt_total").cast("double")
+    return summed.select(
+        "grp",
+        "item",
+        "cnt",
+        F.col("_one_running").cast("bigint").alias("rnk"),
+        (F.col("cnt") / hits).alias("share"),
+        (F.col("cnt_running") / hits).alias("cum_share"),
+        F.col("cnt_total").cast("bigint").alias("group_hits"),
+        F.col("_one_total").cast("bigint").alias("n_items"),
+    )

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tally.functions.calendar import utc_date
 from tally.functions.urls import url_item
 from tally.operators.dedup import drop_redelivered
-from tally.operators.ranking import nested_top_n, top_n_per_group
+from tally.operators.ranking import nested_top_n, top_n_per_group, top_n_with_ties
 from tally.operators.urllog import group_item_counts, valid_hits
 from tally.sources.tables import log_lines, read_table
 
@@ -40,6 +40,17 @@ def group_top_n(spark: SparkSession, data_dir: str, n: int = 3) -> DataFrame:
     return top_n_per_group(counts, ["grp"], by_hits(), n).select("grp", "item", "cnt", "rnk")
 
 
+def group_top_n_with_ties(spark: SparkSession, data_dir: str, n: int = 3) -> DataFrame:
+    """Top ``n`` items of every group by rank, keeping every item tied with the ``n``-th.
+
+    ``rnk`` is 1 + the number of items of the group with more hits, so a group can list
+    more than ``n`` items when several share the last place.
+    """
+    counts = group_item_counts(log_lines(spark, data_dir))
+    top = top_n_with_ties(counts, ["grp"], "cnt", n, [F.col("item").asc()])
+    return top.select("grp", "item", "cnt", "rnk")
+
+
 def group_top_n_nested(spark: SparkSession, data_dir: str, n: int = 3) -> DataFrame:
     """One row per group: ``grp, top = array<struct<rnk, item, cnt>>`` in rank order."""
     counts = group_item_counts(log_lines(spark, data_dir))

@@ -9,7 +9,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from tally.operators import folds, keyed, positions
-from tally.operators.ranking import nested_top_n, top_n_per_group
+from tally.operators.ranking import nested_top_n, top_n_per_group, top_n_with_ties
+from tally.operators.running import running_totals
 from tally.operators.urllog import group_item_counts
 from tally.plans.rankings import by_hits, item_popularity_of, top_n_for_groups
 from tally.operators.sinks import write_lines, write_lines_per_group
@@ -159,6 +160,44 @@ def test_dense_positions_with_gaps_and_many_partitions(spark):
     assert [p for _, p in rows] == list(range(len(rows)))[::-1]
 
 
+@pytest.mark.parametrize("parts", [1, 7, 64])
+def test_running_totals_match_a_sequential_sum(spark, parts):
+    """A hot group spread over many partitions, tiny groups, null values and ties."""
+    rows = [("hot", i, i % 5 if i % 9 else None) for i in range(400)]
+    rows += [("a", 0, 3), ("b", 0, None), ("c", 1, 2), ("c", 0, 2), ("zz", 5, 1)]
+    rows += [("m", i, 1) for i in range(30)]
+    df = spark.createDataFrame(rows, "g string, k int, v int")
+    got = running_totals(df, "g", [F.col("k").desc()], ["v"], num_partitions=parts)
+    want = {}
+    for g in {r[0] for r in rows}:
+        members = sorted((r for r in rows if r[0] == g), key=lambda r: -r[1])
+        total = sum(r[2] or 0 for r in members)
+        acc = 0
+        for r in members:
+            acc += r[2] or 0
+            want[(g, r[1])] = (acc, total)
+    have = {(r["g"], r["k"]): (r["v_running"], r["v_total"]) for r in got.collect()}
+    assert have == want
+    assert got.count() == len(rows)
+
+
+@pytest.mark.parametrize("n", [0, 1, 2, 3, 10])
+def test_top_n_with_ties_equals_competition_rank(spark, n):
+    """All-tied groups, groups shorter than n, and ties inside and at the cut."""
+    rows = [("flat", f"i{i}", 1) for i in range(20)]
+    rows += [("short", "a", 4), ("short", "b", 4)]
+    rows += [("mix", "a", 9), ("mix", "b", 7), ("mix", "c", 7), ("mix", "d", 5),
+             ("mix", "e", 5), ("mix", "f", 5), ("mix", "g", 1)]
+    df = spark.createDataFrame(rows, "g string, item string, cnt bigint")
+    got = top_n_with_ties(df, ["g"], "cnt", n, [F.col("item").asc()])
+    want = set()
+    for g, item, cnt in rows:
+        rank = 1 + sum(1 for h, _, c in rows if h == g and c > cnt)
+        if rank <= n:
+            want.add((g, item, cnt, rank))
+    assert {(r["g"], r["item"], r["cnt"], r["rnk"]) for r in got.collect()} == want
+
+
 def test_collection_round_trip(spark):
     values = ["b", "a", "b", None, "z"]
     df = from_collection(spark, values, num_slices=3)
