@@ -6,7 +6,7 @@ the scan and aggregates partially before any shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tally.operators import keyed, layout
@@ -14,6 +14,8 @@ from tally.operators.sketches import approx_distinct, approx_quantiles, heavy_hi
 from tally.operators.udfs import udf_item
 from tally.operators.urllog import group_item_counts, parse_lines, valid_hits
 from tally.plans.rankings import by_hits, item_popularity_of
+from tally.functions.calendar import utc_date
+from tally.operators.dedup import drop_redelivered
 from tally.operators.positions import dense_positions
 from tally.operators.running import running_totals
 from tally.sources.tables import log_lines, read_table
@@ -228,3 +230,81 @@ def item_share_within_group(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("cnt_total").cast("bigint").alias("group_hits"),
         F.col("_one_total").cast("bigint").alias("n_items"),
     )
+
+
+_HOUR_MICROS = 3_600_000_000
+
+
+def _utc_hour_start(ts: str) -> Column:
+    """Start of the UTC hour holding ``ts``, independent of the session time zone."""
+    hours = F.floor(F.unix_micros(F.col(ts)) / F.lit(_HOUR_MICROS))
+    return F.timestamp_micros(hours * F.lit(_HOUR_MICROS))
+
+
+def hourly_item_trend(spark: SparkSession, data_dir: str, lateness_hours: int = 2) -> DataFrame:
+    """Hits per (grp, item, UTC hour of the hit), each record once, with late records apart.
+
+    A record counts for its hour when it arrived before the hour's end plus
+    ``lateness_hours``, the rule the hourly stream job applies; records that came later
+    are reported in ``late`` instead of being lost silently. Records without a hit time
+    are left out. Lines are parsed before the copies are dropped, so the shuffle on the
+    record id carries the short group and item rather than the raw line.
+    """
+    log = _log(spark, data_dir).where(F.col("hit_ts").isNotNull())
+    hits = valid_hits(log.select("rec_id", "hit_ts", "arrived_at", "line"),
+                      keep=["rec_id", "hit_ts", "arrived_at"])
+    hour = _utc_hour_start("hit_ts")
+    deadline_us = F.unix_micros(hour) + F.lit((1 + lateness_hours) * _HOUR_MICROS)
+    marked = hits.select(
+        "rec_id", "grp", "item", hour.alias("window_start"),
+        (F.unix_micros("arrived_at") >= deadline_us).alias("_late"),
+    )
+    once = marked.dropDuplicates(["rec_id"])
+    return once.groupBy("grp", "item", "window_start").agg(
+        F.count(F.when(~F.col("_late"), True)).alias("hits"),
+        F.count(F.when(F.col("_late"), True)).alias("late"),
+    )
+
+
+_COLLECTOR = r"(?:^|/)(col-[^/]*)/"
+
+
+def late_arrival_profile(spark: SparkSession, data_dir: str, late_after_hours: int = 1) -> DataFrame:
+    """Per UTC arrival day: records, late records, records without a hit time, the largest
+    delay and the sorted list of collectors that delivered late records.
+
+    Each record id counts once. A record is late when it arrived more than
+    ``late_after_hours`` after its hit. The collector is the ``col-...`` folder of the
+    record's source file. Counts are summed per (day, collector) first, so the day's list
+    holds one entry per collector, however many records it sent.
+    """
+    log = _log(spark, data_dir).select("rec_id", "src_file", "hit_ts", "arrived_at")
+    once = drop_redelivered(log)
+    delay_us = F.unix_micros("arrived_at") - F.unix_micros("hit_ts")
+    marked = once.select(
+        utc_date("arrived_at").alias("arrival_day"),
+        F.regexp_extract("src_file", _COLLECTOR, 1).alias("collector"),
+        (delay_us > F.lit(late_after_hours * _HOUR_MICROS)).alias("_late"),
+        F.col("hit_ts").isNull().alias("_lost"),
+        delay_us.alias("_delay_us"),
+    )
+    per_collector = marked.groupBy("arrival_day", "collector").agg(
+        F.count(F.lit(1)).alias("records"),
+        F.count(F.when(F.col("_late"), True)).alias("late"),
+        F.count(F.when(F.col("_lost"), True)).alias("no_hit_ts"),
+        F.max("_delay_us").alias("_max_delay_us"),
+    )
+    late_collector = F.when((F.col("late") > 0) & (F.col("collector") != ""), F.col("collector"))
+    per_day = per_collector.groupBy("arrival_day").agg(
+        F.sum("records").cast("bigint").alias("records"),
+        F.sum("late").cast("bigint").alias("late"),
+        F.sum("no_hit_ts").cast("bigint").alias("no_hit_ts"),
+        F.max("_max_delay_us").alias("_max_delay_us"),
+        F.array_sort(F.collect_list(late_collector)).alias("late_collectors"),
+    )
+    return per_day.select(
+        "arrival_day", "records", "late", "no_hit_ts",
+        (F.col("late") / F.col("records").cast("double")).alias("late_share"),
+        (F.col("_max_delay_us") / F.lit(float(_HOUR_MICROS))).alias("max_delay_hours"),
+        "late_collectors",
+    )
