@@ -9,6 +9,7 @@ value, so executors need no copy of this package.
 from __future__ import annotations
 
 import sys
+import unicodedata
 from collections.abc import Callable
 
 import pandas as pd
@@ -33,6 +34,16 @@ def _last_segment(lines: pd.Series) -> pd.Series:
 last_segment = pandas_udf(_last_segment, StringType())
 
 
+def _nfc_lower(texts: pd.Series) -> pd.Series:
+    """Unicode NFC form of each string, then lower-cased; null stays null."""
+    return texts.map(
+        lambda s: unicodedata.normalize("NFC", s).lower() if isinstance(s, str) else None
+    )
+
+
+nfc_lower = pandas_udf(_nfc_lower, StringType())
+
+
 # --- table function --------------------------------------------------------------------
 
 def split_on_space(text: str) -> list[str]:

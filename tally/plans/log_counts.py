@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tally.operators import keyed, layout
 from tally.operators.sketches import approx_distinct, approx_quantiles, heavy_hitters
-from tally.operators.udfs import udf_item
+from tally.operators.udfs import nfc_lower, udf_item
 from tally.operators.urllog import group_item_counts, parse_lines, valid_hits
 from tally.plans.rankings import by_hits, item_popularity_of
 from tally.functions.calendar import utc_date
@@ -308,3 +308,24 @@ def late_arrival_profile(spark: SparkSession, data_dir: str, late_after_hours: i
         (F.col("_max_delay_us") / F.lit(float(_HOUR_MICROS))).alias("max_delay_hours"),
         "late_collectors",
     )
+
+
+def item_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Items written in more than one way: the same after Unicode NFC normalisation and
+    lower-casing, e.g. a capitalised slug or an accented slug in composed and decomposed form.
+
+    Per normalised key: hits over all its spellings, the number of spellings and their
+    sorted list. Hits are counted per raw item on the JVM first, so the Python
+    normalisation runs once per distinct item, not once per hit; a key's list holds one
+    entry per distinct spelling.
+    """
+    per_item = valid_hits(log_lines(spark, data_dir)).groupBy("item").agg(
+        F.count(F.lit(1)).alias("cnt")
+    )
+    keyed = per_item.withColumn("item_key", nfc_lower("item"))
+    per_key = keyed.groupBy("item_key").agg(
+        F.sum("cnt").cast("bigint").alias("hits"),
+        F.count(F.lit(1)).alias("n_spellings"),
+        F.array_sort(F.collect_list("item")).alias("spellings"),
+    )
+    return per_key.where(F.col("n_spellings") >= 2)

@@ -79,3 +79,14 @@ def test_prefix_is_text_before_last_slash(spark):
     df = spark.createDataFrame([("http://a.example.com/p/q",), ("plain",)], "line string")
     rows = parse_lines(df).select("prefix").collect()
     assert [r["prefix"] for r in rows] == ["http://a.example.com/p", None]
+
+
+def test_nfc_lower_merges_composed_decomposed_and_case(spark):
+    from tally.operators.udfs import nfc_lower
+
+    composed, decomposed = "dr\u00e4kon", "dra\u0308kon"
+    assert composed != decomposed
+    rows = [(composed,), (decomposed,), ("DR\u00c4KON",), ("plain",), ("",), (None,)]
+    df = spark.createDataFrame(rows, "s string")
+    got = [r["k"] for r in df.select(nfc_lower("s").alias("k")).collect()]
+    assert got == [composed, composed, composed, "plain", "", None]
