@@ -15,6 +15,7 @@ from tally.operators.positions import dense_positions
 from tally.operators.ranking import top_n_per_group
 from tally.operators.sinks import tuple_line, write_lines
 from tally.operators.sketches import approx_distinct
+from tally.operators.udfs import nfc_lower
 from tally.session import new_output_dir
 from tally.sources.tables import read_table
 
@@ -143,3 +144,20 @@ def array_functions(spark: SparkSession, data_dir: str) -> DataFrame:
         F.slice(F.sort_array("_t", asc=False), 1, 3).alias("top_words"),
         F.array_append("_t", F.lit("<eol>")).alias("extended"),
     )
+
+
+def normalized_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Word frequencies with spellings merged: a word's key is its Unicode NFC form,
+    lower-cased, so composed and decomposed accents and capitalised words count as one.
+
+    ``word`` is the key, ``cnt`` its occurrences over all spellings, ``n_spellings`` the
+    distinct raw tokens merged into it; most frequent first, ties by word. Tokens are
+    counted raw on the JVM first, so the Python normalisation runs once per distinct
+    token; frequent words reach it as one row each.
+    """
+    raw = count_words(words_of(_lines(spark, data_dir)))
+    keyed = raw.withColumn("key", nfc_lower("word"))
+    merged = keyed.groupBy("key").agg(
+        F.sum("cnt").cast("bigint").alias("cnt"), F.count(F.lit(1)).alias("n_spellings")
+    )
+    return merged.select(F.col("key").alias("word"), "cnt", "n_spellings").orderBy(*by_frequency())
