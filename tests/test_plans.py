@@ -22,6 +22,14 @@ def test_top_n_cuts_before_the_group_shuffle(spark, sf001):
     assert "partial_count" in text
 
 
+def tree(df) -> str:
+    """The physical plan as one tree with arguments, parents above children."""
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain()
+    return out.getvalue()
+
+
 def test_top_k_is_bounded(spark, sf001):
     assert "TakeOrderedAndProject" in plan(words.top_k(spark, sf001))
 
@@ -33,7 +41,9 @@ def test_range_filter_reaches_the_scan(spark, sf001):
 
 def test_builtin_jobs_stay_in_the_jvm(spark, sf001):
     for job in [rankings.group_top_n, words.word_count_per_file, pairs.reduce_by_key,
-                log_counts.subject_hits, log_counts.group_skew_profile]:
+                log_counts.subject_hits, log_counts.group_skew_profile,
+                log_counts.item_share_within_group, rankings.group_top_n_with_ties,
+                log_counts.hourly_item_trend, log_counts.late_arrival_profile]:
         text = plan(job(spark, sf001))
         assert "Python" not in text and "ArrowEval" not in text, job.__name__
 
@@ -41,3 +51,23 @@ def test_builtin_jobs_stay_in_the_jvm(spark, sf001):
 def test_catalog_join_is_broadcast(spark, sf001):
     text = plan(log_counts.subject_hits(spark, sf001))
     assert "BroadcastHashJoin" in text or "BroadcastExchange" in text
+
+
+def test_top_n_with_ties_ranks_only_cut_rows(spark, sf001):
+    text = tree(rankings.group_top_n_with_ties(spark, sf001))
+    assert "WindowGroupLimit" in text and "Partial" in text
+    # The rank window runs above the limit, so it sees at most n rows per group.
+    assert text.index("rank(") < text.index("WindowGroupLimit")
+
+
+def test_running_shares_never_window_a_whole_group(spark, sf001):
+    text = plan(log_counts.item_share_within_group(spark, sf001))
+    assert "windowspecdefinition(grp" not in text
+    assert "windowspecdefinition(_part" in text
+
+
+def test_normalising_udf_runs_after_the_first_count(spark, sf001):
+    text = tree(words.normalized_word_count(spark, sf001))
+    # The Python step sits above the raw-token aggregate, so it sees distinct tokens only.
+    below = text[text.index("ArrowEvalPython"):]
+    assert below.count("HashAggregate") >= 2
