@@ -14,14 +14,30 @@ from pyspark.sql import functions as F
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
+def hll_log_k(rsd: float) -> int:
+    """HLL register-count exponent whose relative standard error is at most ``rsd``.
+
+    An HLL sketch with ``2**k`` registers has a relative standard error of about
+    ``1.04 / sqrt(2**k)``; ``k`` is kept within the 4..21 that the sketch accepts.
+    """
+    k = math.ceil(math.log2((1.04 / rsd) ** 2))
+    return min(max(k, 4), 21)
+
+
 def approx_distinct(df: DataFrame, group_cols: list[str], value: str, rsd: float,
                     out: str) -> DataFrame:
-    """HyperLogLog++ estimate of distinct ``value`` per group (relative std. error ``rsd``).
+    """HLL estimate of distinct ``value`` per group (relative standard error ``rsd``).
 
-    Sketches are merged partially before the shuffle; each is a few kilobytes whatever
-    the number of rows.
+    Each split builds one sketch per group and the sketches are merged after the
+    shuffle; a sketch is at most ``2**k`` four-bit registers, whatever the number of
+    rows. The sketch is one binary aggregation buffer, so the aggregate stays cheap
+    even for a small ``rsd``, where a buffer of one field per register word would not.
     """
-    est = F.approx_count_distinct(value, rsd).cast("bigint").alias(out)
+    # The sketch skips empty strings; a fixed one-character prefix keeps distinct values
+    # distinct and makes the empty string count as a value. Nulls stay null and are skipped.
+    tagged = F.concat(F.lit("v"), F.col(value).cast("string"))
+    sketch = F.hll_sketch_agg(tagged, hll_log_k(rsd))
+    est = F.hll_sketch_estimate(sketch).cast("bigint").alias(out)
     if not group_cols:
         return df.agg(est)
     # A group exists only if it has a value, so its estimate is at least 1.

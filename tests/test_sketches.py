@@ -63,3 +63,16 @@ def test_quantiles_are_real_counts_near_their_rank(spark, sf001):
         lo, hi = r["q"] * m - 0.01 * m, r["q"] * m + 0.01 * m
         ranks = [i + 1 for i, c in enumerate(counts) if c == r["value"]]
         assert any(lo <= k <= hi for k in ranks) or (ranks[0] <= hi and ranks[-1] >= lo)
+
+
+def test_distinct_sketch_counts_empty_strings_and_skips_nulls(spark):
+    from tally.operators.sketches import approx_distinct
+
+    rows = [("a", ""), ("a", "x"), ("a", "x"), ("a", None), ("b", None), ("c", "")]
+    rows += [("d", f"v{i}") for i in range(50)]
+    df = spark.createDataFrame(rows, "g string, v string")
+    got = {r["g"]: r["n"] for r in approx_distinct(df, ["g"], "v", 0.01, "n").collect()}
+    # Small sets are counted exactly by the sketch; a group of only nulls still reports 1.
+    assert got == {"a": 2, "b": 1, "c": 1, "d": 50}
+    total = approx_distinct(df, [], "v", 0.01, "n").first()["n"]
+    assert total == 52
