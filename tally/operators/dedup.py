@@ -5,10 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 
-def drop_redelivered(df: DataFrame, id_col: str = "rec_id") -> DataFrame:
-    """One row per record id. Redelivered rows are exact copies, so any copy may stay.
+def drop_redelivered(df: DataFrame) -> DataFrame:
+    """One row per record. Redelivered rows are exact copies of their original, so
+    dropping repeated whole rows keeps each record id once.
 
-    The shuffle is on the record id, which is near-unique, so it is balanced; each split
-    first drops the copies it holds itself.
+    Pass only columns taken or derived from the record itself (no per-delivery values),
+    so that the copies of a record stay equal. Whole-row distinct is a hash aggregate
+    on all columns, partially applied on each split before the shuffle; keeping one row
+    per id with the other columns as payload would need a sort-based aggregate, since
+    string payloads do not fit a hash aggregate's fixed-width buffer. The shuffle is
+    keyed by the record's columns, near-unique per record, so it is balanced.
     """
-    return df.dropDuplicates([id_col])
+    return df.distinct()

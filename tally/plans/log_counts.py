@@ -259,7 +259,7 @@ def hourly_item_trend(spark: SparkSession, data_dir: str, lateness_hours: int =
         "rec_id", "grp", "item", hour.alias("window_start"),
         (F.unix_micros("arrived_at") >= deadline_us).alias("_late"),
     )
-    once = marked.dropDuplicates(["rec_id"])
+    once = drop_redelivered(marked)
     return once.groupBy("grp", "item", "window_start").agg(
         F.count(F.when(~F.col("_late"), True)).alias("hits"),
         F.count(F.when(F.col("_late"), True)).alias("late"),
