@@ -16,5 +16,5 @@ hits AS (
     SELECT *, split_part(host, '.', 1) AS grp
     FROM fields
     WHERE line IS NOT NULL AND contains(line, '/') AND host <> ''
-),
+)
 SELECT rec_id, src_file, line_no, hit_ts, arrived_at, grp, host, item FROM hits

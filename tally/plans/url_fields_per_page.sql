@@ -16,5 +16,5 @@ hits AS (
     SELECT *, split_part(host, '.', 1) AS grp
     FROM fields
     WHERE url IS NOT NULL AND contains(url, '/') AND host <> ''
-),
+)
 SELECT page_id, host, grp, item FROM hits
