@@ -9,7 +9,8 @@ sets decide the rest.
 Work is kept in proportion to the input. Equal sets are one node. In each bucket, nodes are first
 compared with the bucket's smallest and largest only. Once the linked ones are joined to components,
 only pairs from different components of a bucket are left, and those are compared too, so no link
-between candidates is lost.
+between candidates is lost. Most of them share just a passage; the registers' parities, which fit in a few
+longs, rule these out inside the join.
 """
 
 from __future__ import annotations
@@ -27,14 +28,16 @@ from tally.llm.text_arrays import blocks, mix, shingles, words
 
 SIMILARITY = 0.8
 SHINGLE_WORDS = 5
-BAND_REGISTERS = 5
-BANDS = 40
+BAND_REGISTERS = 7
+BANDS = 56
 BASE = 1.001
 RATE = 20.0
 TOP_REGISTER = (1 << 16) - 2
 # Pairs whose estimated similarity lies this many standard errors below the threshold are dropped.
 MARGIN_ERRORS = 5.0
 _ELEMENTS_AT_ONCE = 1024
+# Longs that hold the lowest bits of the registers. Unequal registers still agree on it half the time.
+_PARITY_LONGS = BANDS * BAND_REGISTERS // 64
 
 
 def sketch(elements: np.ndarray, registers: int) -> np.ndarray:
@@ -151,6 +154,27 @@ def _buckets(nodes: DataFrame) -> DataFrame:
     )
 
 
+def _with_parities(nodes: DataFrame) -> DataFrame:
+    """``node`` with the parities of its registers, 64 in each of the columns ``p0, p1, ...``."""
+    names = [f"p{i}" for i in range(_PARITY_LONGS)]
+
+    @F.arrow_udf("struct<" + ", ".join(f"{n}: long" for n in names) + ">")
+    def parities(sketches: pa.Array) -> pa.Array:
+        own = np.frombuffer(b"".join(sketches.to_pylist()), np.uint16).reshape(len(sketches), -1)
+        bits = np.packbits((own[:, : 64 * _PARITY_LONGS] & 1).astype(np.uint8), axis=1)
+        return pa.StructArray.from_arrays([pa.array(x) for x in bits.view(np.int64).T.copy()], names)
+
+    return nodes.select("node", parities("sketch").alias("parities")).select("node", "parities.*")
+
+
+def _may_be_similar(similarity: float) -> Column:
+    """Whether two sets' parities, ``p0, ...`` and ``q0, ...``, differ no more than similar ones do."""
+    count, odds = 64 * _PARITY_LONGS, (1 - similarity) / 2
+    most = count * odds + MARGIN_ERRORS * math.sqrt(count * odds * (1 - odds))
+    differing = sum(F.bit_count(F.col(f"p{i}").bitwiseXOR(F.col(f"q{i}"))) for i in range(_PARITY_LONGS))
+    return differing <= most
+
+
 def _similar_sizes(a: Column, b: Column, similarity: float) -> Column:
     """Sets can only be as similar as their sizes."""
     return F.least(a, b) >= F.greatest(a, b) * F.lit(similarity - 1e-9)
@@ -283,15 +307,17 @@ def near_duplicates(
         .filter("n > 1")
         .select("bucket", "main")
     )
-    mixed = placed.join(main, "bucket")
+    mixed = saved(placed.join(main, "bucket").join(_with_parities(nodes), "node"), "mixed")
     left = mixed.filter("label != main").select(
-        "bucket", F.col("node").alias("x"), F.col("label").alias("label_x"), F.col("size").alias("size_x")
+        "bucket", F.col("node").alias("x"), F.col("label").alias("label_x"), F.col("size").alias("size_x"),
+        *[F.col(f"p{i}").alias(f"q{i}") for i in range(_PARITY_LONGS)],
     )
-    right = mixed.select("bucket", F.col("node").alias("y"), "label", "size", "main")
+    right = mixed.withColumnRenamed("node", "y")
     crossing = (
         left.join(right, "bucket")
         .filter("label != label_x and (label = main or x < y)")
         .filter(_similar_sizes(F.col("size"), F.col("size_x"), similarity))
+        .filter(_may_be_similar(similarity))
         .select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"))
         .distinct()
         .join(stars, ["a", "b"], "left_anti")
