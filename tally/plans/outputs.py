@@ -11,6 +11,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from tally.functions.calendar import utc_date
 from tally.operators.dedup import drop_redelivered
@@ -19,7 +20,8 @@ from tally.operators.ranking import top_n_per_group
 from tally.operators import sinks
 from tally.operators.urllog import group_item_counts, parse_lines, valid_hits
 from tally.plans.rankings import by_hits, item_popularity_of
-from tally.session import local_path, new_output_dir
+from tally.plans.upsert import merge_daily_counts
+from tally.session import checkpointed, local_path, new_output_dir
 from tally.sources.tables import ACCESS_LOG_SCHEMA, log_lines, read_table
 from tally.sources.text import scan_grouped_text
 
@@ -39,7 +41,7 @@ def group_top_n_export(spark: SparkSession, data_dir: str, n: int = 3,
     log is scanned a single time.
     """
     path = out_dir or new_output_dir(spark, "group_counts")
-    counts = group_item_counts(log_lines(spark, data_dir)).checkpoint(eager=True)
+    counts = checkpointed(group_item_counts(log_lines(spark, data_dir)))
     sinks.write_lines_per_group(counts, "grp", count_line(), path)
     return top_n_per_group(counts, ["grp"], by_hits(), n).select("grp", "item", "cnt", "rnk")
 
@@ -85,7 +87,7 @@ def _sqlite_store(spark: SparkSession, label: str):
 
 _STORE_DDL = "grp TEXT NOT NULL, item TEXT NOT NULL, cnt INTEGER NOT NULL, shard INTEGER NOT NULL"
 _STORE_SCHEMA = "grp string, item string, cnt bigint"
-_STORE_SHARDS = 8
+_STORE_SHARDS = 64
 
 
 def foreach_sink(spark: SparkSession, data_dir: str, connect=None,
@@ -149,12 +151,23 @@ def write_validated(records: DataFrame, path: str) -> None:
     out.write.mode("errorifexists").partitionBy("outcome").parquet(path)
 
 
+_VALIDATED_SCHEMA = StructType(
+    [f for f in ACCESS_LOG_SCHEMA.fields if f.name in CLEAN_COLUMNS]
+    + [StructField(c, StringType()) for c in ("grp", "host", "item", "line", "reason", "outcome")]
+)
+
+
+def _read_validated(spark: SparkSession, path: str, outcome: str) -> DataFrame:
+    """One of the two tables; without a row of that outcome it is empty."""
+    return spark.read.schema(_VALIDATED_SCHEMA).parquet(path).where(F.col("outcome") == outcome)
+
+
 def read_clean(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(f"{path}/outcome=clean").select(*CLEAN_COLUMNS)
+    return _read_validated(spark, path, "clean").select(*CLEAN_COLUMNS)
 
 
 def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(f"{path}/outcome=quarantine").select(*QUARANTINE_COLUMNS)
+    return _read_validated(spark, path, "quarantine").select(*QUARANTINE_COLUMNS)
 
 
 def log_ingest_validate(spark: SparkSession, data_dir: str,
@@ -177,14 +190,12 @@ def daily_counts(log: DataFrame) -> DataFrame:
     return once.groupBy("day", "grp", "item").agg(F.count(F.lit(1)).alias("cnt"))
 
 
-def group_counts_upsert(spark: SparkSession, data_dir: str, table_dir: str | None = None,
-                        max_days: int | None = None) -> DataFrame:
+def group_counts_upsert(spark: SparkSession, data_dir: str,
+                        table_dir: str | None = None) -> DataFrame:
     """Merge each arrival day's (grp, item) counts into a running totals table.
 
     See :mod:`tally.plans.upsert` for the table layout and restart rules.
     """
-    from tally.plans.upsert import merge_daily_counts
-
     path = table_dir or new_output_dir(spark, "group_totals")
     log = read_table(spark, data_dir, "access_log", ACCESS_LOG_SCHEMA)
-    return merge_daily_counts(spark, daily_counts(log), path, max_days=max_days)
+    return merge_daily_counts(spark, daily_counts(log), path)

@@ -1,16 +1,15 @@
-"""A running totals table merged one batch (arrival day) at a time.
+"""A running totals table that takes one arrival day at a time.
 
 Layout under the table folder:
 
-* ``batches/``           the per-day counts, written once in one pass over the source
-                         (partitioned by ``day``, so a merge reads only its day)
-* ``snapshots/<i>-<day>/`` the totals after merging that day, written whole
-* ``merged/``            one small Parquet file per merged day: ``day, snapshot``;
-                         written after its snapshot, it is the commit record
+* ``counts/<name>/day=<day>/`` per-day counts, staged in one pass over the source for all days
+                               that are not merged yet
+* ``base/<name>/``             totals up to some day, written now and then
+* ``merged/``                  the record of every merged day, and of every base
 
-A restart reads ``merged/`` and continues with the first day not yet recorded; a day
-already recorded is skipped, so re-running it changes nothing. A snapshot without a
-commit record (a stop during the write) is ignored and written again under a new name.
+The totals are the newest base plus the days recorded after it, summed when they are read. A day
+therefore costs the size of the day, not that of the totals. Staged counts and bases without a record
+were left by a stopped run and are ignored; the next run stages those days again.
 """
 
 from __future__ import annotations
@@ -19,79 +18,70 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType
-
-TOTALS_SCHEMA = StructType(
-    [
-        StructField("grp", StringType(), True),
-        StructField("item", StringType(), True),
-        StructField("cnt", LongType(), True),
-        StructField("last_day", DateType(), True),
-    ]
-)
-_MERGED_SCHEMA = "day date, snapshot string, seq int"
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.schema(_MERGED_SCHEMA).parquet(path).limit(1).collect()
-        return True
-    except Exception as err:  # a missing folder is the only expected failure
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-            return False
-        raise
-
-
-def merge_one(previous: DataFrame, batch: DataFrame, day) -> DataFrame:
-    """Totals after adding one batch: counts add up, new keys are inserted.
-
-    Union and aggregate rather than a full outer join: one shuffle, partially
-    aggregated, and ``max(last_day)`` picks the batch's day because batches are merged
-    in ascending day order.
+
+from tally.sources.commits import add_record, records
+
+COUNTS_SCHEMA = "grp string, item string, cnt bigint, day date"
+TOTALS_SCHEMA = "grp string, item string, cnt bigint, last_day date"
+RECORD_SCHEMA = "seq int, day date, path string, is_base boolean"
+DAYS_PER_BASE = 90
+
+
+def merge_counts(previous: DataFrame, batch: DataFrame) -> DataFrame:
+    """Totals after adding counts of some days: counts add up, new keys are inserted.
+
+    Union and aggregate rather than a full outer join: one shuffle, partially aggregated.
     """
-    add = batch.select("grp", "item", "cnt", F.lit(day).cast("date").alias("last_day"))
+    add = batch.select("grp", "item", "cnt", F.col("day").alias("last_day"))
     both = previous.select("grp", "item", "cnt", "last_day").unionByName(add)
     return both.groupBy("grp", "item").agg(
         F.sum("cnt").cast("bigint").alias("cnt"), F.max("last_day").alias("last_day")
     )
 
 
-def merge_daily_counts(spark: SparkSession, daily: DataFrame, path: str,
-                       max_days: int | None = None) -> DataFrame:
-    """Merge ``daily`` (day, grp, item, cnt) day by day into the totals under ``path``.
+def read_totals(spark: SparkSession, path: str) -> DataFrame:
+    """The totals after all merged days."""
+    return _totals(spark, records(spark, f"{path}/merged", RECORD_SCHEMA))
+
 
-    ``max_days`` stops after that many merges in this call (a planned stop); calling
-    again with the same ``path`` resumes. Returns the current totals.
+def _totals(spark: SparkSession, log: list) -> DataFrame:
+    newest = max((r for r in log if r["is_base"]), key=lambda r: r["seq"], default=None)
+    base = (
+        spark.read.schema(TOTALS_SCHEMA).parquet(newest["path"])
+        if newest else spark.createDataFrame([], TOTALS_SCHEMA)
+    )
+    later = [r for r in log if not r["is_base"] and (newest is None or r["seq"] > newest["seq"])]
+    counts = spark.createDataFrame([], COUNTS_SCHEMA)
+    for folder in sorted({r["path"] for r in later}):
+        days = [r["day"] for r in later if r["path"] == folder]
+        # The days are partitions of the folder, so only theirs are read.
+        staged = spark.read.schema(COUNTS_SCHEMA).parquet(folder)
+        counts = counts.unionByName(staged.where(F.col("day").isin(days)))
+    return merge_counts(base, counts)
+
+
+def merge_daily_counts(spark: SparkSession, daily: DataFrame, path: str) -> DataFrame:
+    """Merge the days of ``daily`` (day, grp, item, cnt) that the totals lack; return the totals.
+
+    Days are merged in ascending order. A merged day is closed: counts that turn up for it later are not
+    added.
     """
-    batches, merged_log = f"{path}/batches", f"{path}/merged"
-    if not _exists(spark, f"{batches}"):
-        daily.write.partitionBy("day").parquet(batches)
-    staged = spark.read.parquet(batches)
+    log_path = f"{path}/merged"
+    log = records(spark, log_path, RECORD_SCHEMA)
+    done = [r["day"] for r in log if not r["is_base"]]
+    new = daily.where(~F.col("day").isin(done)) if done else daily
+    staged = f"{path}/counts/{uuid.uuid4().hex[:16]}"
+    new.write.partitionBy("day").parquet(staged)
     # One row per arrival day: a calendar-bounded list, fine to bring to the driver.
-    days = sorted(r["day"] for r in staged.select("day").distinct().collect())
-    done = (
-        spark.read.schema(_MERGED_SCHEMA).parquet(merged_log).collect()
-        if _exists(spark, merged_log) else []
-    )
-    done_days = {r["day"] for r in done}
-    latest = max(done, key=lambda r: r["seq"]) if done else None
-    merged_now = 0
-    for day in days:
-        if day in done_days:
-            continue
-        if max_days is not None and merged_now >= max_days:
-            break
-        seq = (latest["seq"] + 1) if latest else 0
-        previous = (
-            spark.read.schema(TOTALS_SCHEMA).parquet(latest["snapshot"]) if latest
-            else spark.createDataFrame([], TOTALS_SCHEMA)
-        )
-        snapshot = f"{path}/snapshots/{seq:05d}-{day.isoformat()}-{uuid.uuid4().hex[:8]}"
-        merge_one(previous, staged.where(F.col("day") == F.lit(day)), day).write.parquet(snapshot)
-        record = spark.createDataFrame([(day, snapshot, seq)], _MERGED_SCHEMA)
-        record.coalesce(1).write.mode("append").parquet(merged_log)
-        latest = {"day": day, "snapshot": snapshot, "seq": seq}
-        merged_now += 1
-    if latest is None:
-        return spark.createDataFrame([], TOTALS_SCHEMA)
-    return spark.read.schema(TOTALS_SCHEMA).parquet(latest["snapshot"])
+    found = spark.read.schema(COUNTS_SCHEMA).parquet(staged).select("day").distinct().collect()
+    seq = max((r["seq"] for r in log), default=-1)
+    for day in sorted(r["day"] for r in found):
+        seq += 1
+        add_record(spark, log_path, RECORD_SCHEMA, (seq, day, staged, False))
+    log = records(spark, log_path, RECORD_SCHEMA)
+    last_base = max((r["seq"] for r in log if r["is_base"]), default=-1)
+    if sum(r["seq"] > last_base for r in log) > DAYS_PER_BASE:
+        base = f"{path}/base/{uuid.uuid4().hex[:16]}"
+        _totals(spark, log).write.parquet(base)
+        add_record(spark, log_path, RECORD_SCHEMA, (seq + 1, None, base, True))
+    return read_totals(spark, path)

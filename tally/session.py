@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _LOCAL_ROOTS: dict[str, str] = {}
 
@@ -21,6 +21,8 @@ def work_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if root and not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(root)
     if not root:
         master = spark.sparkContext.master
         if not master.startswith("local"):
@@ -36,6 +38,16 @@ def work_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the shared folder and cut its lineage there.
+
+    The files stay until the folder is cleared, or, with
+    ``spark.cleaner.referenceTracking.cleanCheckpoints=true``, until the result is out of use.
+    """
+    work_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def new_output_dir(spark: SparkSession, label: str) -> str:
     """A path that does not exist yet, under the shared work folder."""
     return f"{work_root(spark)}/tally/{label}-{uuid.uuid4().hex[:16]}"

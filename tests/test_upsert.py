@@ -1,34 +1,66 @@
-"""The running totals table: one merge per day, idempotent re-runs, restart after a stop."""
+"""The running totals table: new days, re-runs, and stops at any point."""
 
 from __future__ import annotations
 
-from tally.plans import outputs
-from tally.plans.upsert import merge_one
-from pyspark.sql import functions as F
 import datetime as dt
 
+import pytest
 
-def test_stop_and_resume_equals_one_run(spark, sf0001, scratch):
-    one_run = outputs.group_counts_upsert(spark, sf0001, table_dir=f"{scratch}/a")
-    table = f"{scratch}/b"
-    part = outputs.group_counts_upsert(spark, sf0001, table_dir=table, max_days=5)
-    assert part.count() > 0
-    merged_days = spark.read.parquet(f"{table}/merged").count()
-    assert merged_days == 5
-    resumed = outputs.group_counts_upsert(spark, sf0001, table_dir=table)
-    assert resumed.exceptAll(one_run).count() == 0 and one_run.exceptAll(resumed).count() == 0
-    again = outputs.group_counts_upsert(spark, sf0001, table_dir=table)
-    assert again.exceptAll(one_run).count() == 0
-    days = spark.read.parquet(f"{table}/merged")
-    assert days.count() == days.select("day").distinct().count()
+from tally.plans import upsert
+from tally.plans.upsert import merge_counts, merge_daily_counts
+
+DAY = dt.date(2026, 3, 1)
+
+
+def daily(spark, days):
+    rows = [(DAY + dt.timedelta(i), g, x, c) for i in days for g, x, c in (("a", "x", i + 1), ("b", f"y{i}", 1))]
+    return spark.createDataFrame(rows, "day date, grp string, item string, cnt bigint")
+
+
+def totals(df):
+    return {(r["grp"], r["item"]): (r["cnt"], (r["last_day"] - DAY).days) for r in df.collect()}
+
+
+def expected(days):
+    return {("a", "x"): (sum(i + 1 for i in days), max(days))} | {("b", f"y{i}"): (1, i) for i in days}
+
+
+def test_days_that_land_later_are_merged_once(spark, scratch):
+    assert totals(merge_daily_counts(spark, daily(spark, [0, 1]), scratch + "/t")) == expected([0, 1])
+    assert totals(merge_daily_counts(spark, daily(spark, [0, 1, 2]), scratch + "/t")) == expected([0, 1, 2])
+    assert totals(merge_daily_counts(spark, daily(spark, [0, 1, 2]), scratch + "/t")) == expected([0, 1, 2])
+
+
+def test_stop_while_staging_and_between_a_merge_and_its_record(spark, scratch, monkeypatch):
+    table = scratch + "/t"
+    # What a stop leaves while counts are staged: a folder with one of the days and no record.
+    daily(spark, [0]).write.partitionBy("day").parquet(table + "/counts/stopped")
+    spark.createDataFrame([], "grp string").write.text(table + "/counts/empty")
+    add, calls = upsert.add_record, []
+
+    def stops(*args):
+        if len(calls) == 1:
+            raise RuntimeError("stopped")
+        calls.append(args)
+        add(*args)
+
+    monkeypatch.setattr(upsert, "add_record", stops)
+    with pytest.raises(RuntimeError):
+        merge_daily_counts(spark, daily(spark, [0, 1, 2]), table)
+    assert totals(upsert.read_totals(spark, table)) == expected([0])
+    monkeypatch.setattr(upsert, "add_record", add)
+    assert totals(merge_daily_counts(spark, daily(spark, [0, 1, 2]), table)) == expected([0, 1, 2])
+
+
+def test_a_new_base_keeps_the_totals(spark, scratch, monkeypatch):
+    monkeypatch.setattr(upsert, "DAYS_PER_BASE", 2)
+    assert totals(merge_daily_counts(spark, daily(spark, [0, 1, 2]), scratch + "/t")) == expected([0, 1, 2])
+    assert totals(merge_daily_counts(spark, daily(spark, range(4)), scratch + "/t")) == expected(range(4))
+    assert any(r["is_base"] for r in upsert.records(spark, scratch + "/t/merged", upsert.RECORD_SCHEMA))
 
 
 def test_merge_adds_and_inserts(spark):
-    prev = spark.createDataFrame([("a", "x", 2, dt.date(2026, 3, 1))],
-                                 "grp string, item string, cnt bigint, last_day date")
-    batch = spark.createDataFrame([("a", "x", 3), ("b", "y", 1)], "grp string, item string, cnt bigint")
-    got = {(r["grp"], r["item"]): (r["cnt"], r["last_day"])
-           for r in merge_one(prev, batch, dt.date(2026, 3, 2)).collect()}
-    assert got == {("a", "x"): (5, dt.date(2026, 3, 2)), ("b", "y"): (1, dt.date(2026, 3, 2))}
-    untouched = merge_one(prev, batch.where(F.lit(False)), dt.date(2026, 3, 3)).collect()
-    assert [(r["cnt"], r["last_day"]) for r in untouched] == [(2, dt.date(2026, 3, 1))]
+    prev = spark.createDataFrame([("a", "x", 2, DAY)], upsert.TOTALS_SCHEMA)
+    batch = spark.createDataFrame([("a", "x", 3, DAY + dt.timedelta(1)), ("b", "y", 1, DAY)], upsert.COUNTS_SCHEMA)
+    assert totals(merge_counts(prev, batch)) == {("a", "x"): (5, 1), ("b", "y"): (1, 0)}
+    assert totals(merge_counts(prev, batch.limit(0))) == {("a", "x"): (2, 0)}
