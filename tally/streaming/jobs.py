@@ -7,6 +7,8 @@ file sink, whose commit log admits each batch once.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
@@ -18,6 +20,7 @@ from tally.operators.urllog import group_item_counts, valid_hits
 from tally.plans.outputs import CLEAN_COLUMNS, QUARANTINE_COLUMNS, validated_records
 from tally.plans.rankings import by_hits
 from tally.session import new_output_dir
+from tally.sources.commits import add_record, read_or_empty, records
 from tally.sources.tables import ACCESS_LOG_SCHEMA
 
 TEXT_LINES_SCHEMA = StructType(
@@ -52,10 +55,22 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, schema: StructTy
                        max_files_per_trigger)
 
 
-def run_available(writer, checkpoint: str) -> None:
-    """Run a stream until the input available now is processed, then stop."""
-    query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    query.awaitTermination()
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def run_available(writer, checkpoint: str, spark: SparkSession) -> None:
+    """Run a stream until the input available now is processed, then stop.
+
+    Its state is kept in RocksDB, on disk, so it may outgrow the executors' memory.
+    """
+    before = spark.conf.get(_STATE_STORE)
+    spark.conf.set(_STATE_STORE, _ROCKSDB)
+    try:
+        query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+        query.awaitTermination()
+    finally:
+        spark.conf.set(_STATE_STORE, before)
 
 
 def batch_folders(path: str):
@@ -67,22 +82,33 @@ def batch_folders(path: str):
     return write
 
 
-def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    try:
-        return spark.read.parquet(path)
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-            return spark.createDataFrame([], schema)
-        raise
+BATCHES_PER_BASE = 50
+_BASE_SCHEMA = "upto bigint, path string"
 
 
 def latest_values(spark: SparkSession, path: str, keys: list[str], values: list[str],
                   schema: str) -> DataFrame:
-    """The newest row of every key over all batch folders (greatest batch id wins)."""
-    updates = _read_or_empty(spark, path, schema + ", batch_id int")
-    newest = F.max(F.struct(F.col("batch_id"), *[F.col(v) for v in values]))
-    merged = updates.groupBy(*keys).agg(newest.alias("_n"))
-    return merged.select(*keys, *[F.col(f"_n.{v}").alias(v) for v in values])
+    """The newest row of every key over all batch folders (greatest batch id wins).
+
+    Every ``BATCHES_PER_BASE`` batches the newest rows are written to a base table. Later calls read that
+    and only the batches after it, so a stream that runs for months stays cheap to read.
+    """
+    bases = records(spark, f"{path}-bases", _BASE_SCHEMA)
+    newest = max(bases, key=lambda r: r["upto"], default=None)
+    upto = newest["upto"] if newest else -1
+    updates = read_or_empty(spark, path, schema + ", batch_id bigint").where(F.col("batch_id") > upto)
+    rows = updates
+    if newest:
+        base = spark.read.schema(schema).parquet(newest["path"])
+        rows = rows.unionByName(base.withColumn("batch_id", F.lit(upto)))
+    latest = rows.groupBy(*keys).agg(*[F.max_by(v, "batch_id").alias(v) for v in values])
+    ids = [r["batch_id"] for r in updates.select("batch_id").distinct().collect()]
+    if len(ids) < BATCHES_PER_BASE:
+        return latest
+    folder = f"{path}-base/{uuid.uuid4().hex[:16]}"
+    latest.write.parquet(folder)
+    add_record(spark, f"{path}-bases", _BASE_SCHEMA, (max(ids), folder))
+    return spark.read.schema(schema).parquet(folder)
 
 
 def _dirs(spark: SparkSession, out_dir: str | None, label: str) -> tuple[str, str]:
@@ -99,7 +125,7 @@ def stream_word_count(spark: SparkSession, data_dir: str, out_dir: str | None =
         F.count(F.lit(1)).alias("cnt")
     )
     run_available(counts.writeStream.outputMode("update").foreachBatch(batch_folders(output)),
-                  checkpoint)
+                  checkpoint, spark)
     return latest_values(spark, output, ["word"], ["cnt"], "word string, cnt bigint")
 
 
@@ -111,7 +137,7 @@ def stream_item_popularity(spark: SparkSession, data_dir: str, out_dir: str | No
     items = log.where(F.col("line").isNotNull()).select(url_item("line").alias("item"))
     counts = items.groupBy("item").agg(F.count(F.lit(1)).alias("cnt"))
     run_available(counts.writeStream.outputMode("update").foreachBatch(batch_folders(output)),
-                  checkpoint)
+                  checkpoint, spark)
     return latest_values(spark, output, ["item"], ["cnt"], "item string, cnt bigint")
 
 
@@ -127,7 +153,7 @@ def stream_group_top_n(spark: SparkSession, data_dir: str, n: int = 3,
     log = stream_table(spark, data_dir, "access_log", ACCESS_LOG_SCHEMA, max_files_per_trigger)
     counts = group_item_counts(log)
     run_available(counts.writeStream.outputMode("update").foreachBatch(batch_folders(output)),
-                  checkpoint)
+                  checkpoint, spark)
     current = latest_values(spark, output, ["grp", "item"], ["cnt"],
                             "grp string, item string, cnt bigint")
     return top_n_per_group(current, ["grp"], by_hits(), n).select("grp", "item", "cnt", "rnk")
@@ -138,13 +164,13 @@ def stream_log_dedup(spark: SparkSession, data_dir: str, out_dir: str | None = N
     """Each record id of the streamed log emitted once, appended to a Parquet table.
 
     Seen ids are kept in the streaming state. Copies carry no bound on how late they
-    come, so the state holds every id; use a RocksDB state store for large logs.
+    come, so the state holds every id, on disk.
     """
     output, checkpoint = _dirs(spark, out_dir, "stream_log_dedup")
     log = stream_table(spark, data_dir, "access_log", ACCESS_LOG_SCHEMA, max_files_per_trigger)
     once = log.dropDuplicates(["rec_id"])
     run_available(once.writeStream.outputMode("append").format("parquet").option("path", output),
-                  checkpoint)
+                  checkpoint, spark)
     return spark.read.schema(ACCESS_LOG_SCHEMA).parquet(output)
 
 
@@ -159,42 +185,47 @@ def stream_hourly_group_hits(spark: SparkSession, data_dir: str, out_dir: str |
     """Hits per (grp, UTC hour of the hit); a row counts if it arrives within two hours
     after its hour ends. Each record id counts once.
 
-    The watermark trails the newest hit time by two hours, so a window is emitted (once,
-    appended) when it can no longer change. The lateness rule itself is applied to every
-    row from its own arrival time, so the result does not depend on how the stream is
-    batched. Deduplication is keyed on (record id, window), which lets its state expire
-    with the window. Windows still open when the input ends are read from the state
-    store of the checkpoint and added to the result.
+    The watermark follows the hit time or, where a clock is ahead, the arrival time, less two hours. A
+    single record from the future therefore closes no window early. An hour is emitted (appended) when it
+    can no longer change; records with a wrong clock are counted apart and added up on reading. The
+    lateness rule is applied to every row from its own arrival time, so the result does not depend on how
+    the stream is batched. Deduplication is keyed on (record id, window), which lets its state expire with
+    the window. Hours still open when the input ends are read from the state store of the checkpoint.
     """
     output, checkpoint = _dirs(spark, out_dir, "stream_hourly_group_hits")
     log = stream_table(spark, data_dir, "access_log", ACCESS_LOG_SCHEMA, max_files_per_trigger)
     hits = valid_hits(log.where(F.col("hit_ts").isNotNull()),
                       keep=["rec_id", "hit_ts", "arrived_at"])
-    windowed = hits.withWatermark("hit_ts", LATENESS).select(
-        "rec_id", "grp", "arrived_at", F.window("hit_ts", "1 hour").alias("window")
+    seconds = F.unix_seconds("hit_ts")
+    hour = F.timestamp_seconds(seconds - F.pmod(seconds, F.lit(3600)))
+    windowed = (
+        hits.withColumn("seen_at", F.least("hit_ts", "arrived_at"))
+        .withWatermark("seen_at", LATENESS)
+        .select("rec_id", "grp", "arrived_at", hour.alias("window_start"),
+                F.window("seen_at", "1 hour").alias("window"))
     )
-    deadline = F.col("window.start") + F.expr("INTERVAL 3 HOURS")
+    deadline = F.col("window_start") + F.expr("INTERVAL 3 HOURS")
     on_time = windowed.where(F.col("arrived_at") < deadline)
-    counts = on_time.dropDuplicates(["rec_id", "window"]).groupBy("grp", "window").agg(
-        F.count(F.lit(1)).alias("hits")
-    )
-    emitted = counts.select("grp", F.col("window.start").alias("window_start"), "hits")
+    counts = on_time.dropDuplicates(["rec_id", "window"]).groupBy(
+        "grp", "window_start", "window"
+    ).agg(F.count(F.lit(1)).alias("hits"))
+    emitted = counts.select("grp", "window_start", "hits")
     run_available(emitted.writeStream.outputMode("append").format("parquet")
-                  .option("path", output), checkpoint)
+                  .option("path", output), checkpoint, spark)
     schema = "grp string, window_start timestamp, hits bigint"
-    closed = _read_or_empty(spark, output, schema).select("grp", "window_start", "hits")
+    found = read_or_empty(spark, output, schema).select("grp", "window_start", "hits")
     op = _operator_id(spark, checkpoint, "stateStoreSave")
-    if op is None:
-        return closed
-    state = spark.read.format("statestore").option("operatorId", op).load(checkpoint)
-    # The state value holds the aggregate buffer, a single count field.
-    buffer_field = state.schema["value"].dataType.fieldNames()[0]
-    still_open = state.select(
-        F.col("key.grp").alias("grp"),
-        F.col("key.window.start").alias("window_start"),
-        F.col("value").getField(buffer_field).cast("bigint").alias("hits"),
-    )
-    return closed.unionByName(still_open)
+    if op is not None:
+        state = spark.read.format("statestore").option("operatorId", op).load(checkpoint)
+        # The state value holds the aggregate buffer, a single count field.
+        buffer_field = state.schema["value"].dataType.fieldNames()[0]
+        still_open = state.select(
+            F.col("key.grp").alias("grp"),
+            F.col("key.window_start").alias("window_start"),
+            F.col("value").getField(buffer_field).cast("bigint").alias("hits"),
+        )
+        found = found.unionByName(still_open)
+    return found.groupBy("grp", "window_start").agg(F.sum("hits").cast("bigint").alias("hits"))
 
 
 def stream_log_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None,
@@ -217,7 +248,7 @@ def stream_log_ingest(spark: SparkSession, data_dir: str, out_dir: str | None =
             "reason", "outcome",
         ).write.mode("overwrite").partitionBy("outcome").parquet(f"{output}/batch_id={batch_id}")
 
-    run_available(records.writeStream.outputMode("append").foreachBatch(write), checkpoint)
+    run_available(records.writeStream.outputMode("append").foreachBatch(write), checkpoint, spark)
     return read_stream_table(spark, root, "clean")
 
 
@@ -229,7 +260,7 @@ def read_stream_table(spark: SparkSession, root: str, outcome: str) -> DataFrame
     )
     extra = {"grp": "string", "host": "string", "item": "string", "reason": "string"}
     schema = ", ".join([schema] + [f"{c} {t}" for c, t in extra.items() if c in cols])
-    data = _read_or_empty(spark, f"{root}/output", schema + ", batch_id int, outcome string")
+    data = read_or_empty(spark, f"{root}/output", schema + ", batch_id int, outcome string")
     return data.where(F.col("outcome") == outcome).select(*cols)
 
 
