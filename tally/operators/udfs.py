@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import sys
 import unicodedata
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import pandas as pd
 import pyarrow as pa
@@ -56,7 +56,10 @@ def split_on_space(text: str) -> list[str]:
     return pieces
 
 
-@udtf(returnType=StructType([StructField("pos", LongType()), StructField("tag", StringType())]))
+@udtf(
+    returnType=StructType([StructField("pos", LongType()), StructField("tag", StringType())]),
+    useArrow=True,
+)
 class SplitTags:
     """One row per space-separated tag of a string, with its 0-based position."""
 
@@ -75,40 +78,27 @@ def expand_tags(df: DataFrame, tags_col: str, keep: list[str]) -> DataFrame:
 
 # --- per-group function ----------------------------------------------------------------
 
-def top_n_frame(n: int, group_col: str = "grp", count_col: str = "cnt",
-                item_col: str = "item") -> Callable[[pd.DataFrame], pd.DataFrame]:
-    """A user function: the ``n`` largest counts of every group in a frame, ties by item."""
+GroupFunction = Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]
 
-    def top(frame: pd.DataFrame) -> pd.DataFrame:
-        if n <= 0 or frame.empty:
-            return frame.iloc[0:0]
-        ordered = frame.sort_values(
-            [group_col, count_col, item_col], ascending=[True, False, True], kind="stable"
-        )
-        return ordered.groupby(group_col, sort=False, dropna=False).head(n)
 
-    return top
+def top_n_rows(n: int, count_col: str = "cnt", item_col: str = "item") -> GroupFunction:
+    """A user function: the ``n`` rows of a group with the largest counts, ties by item."""
 
+    def top(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        kept = None
+        for frame in frames:
+            both = frame if kept is None else pd.concat([kept, frame], ignore_index=True)
+            kept = both.sort_values([count_col, item_col], ascending=[False, True]).head(max(n, 0))
+        if kept is not None:
+            yield kept
+
+    return top
 
-def apply_per_group(df: DataFrame, group_col: str, fn: Callable[[pd.DataFrame], pd.DataFrame],
-                    schema: str, pre_reduce: bool = True) -> DataFrame:
-    """Run ``fn`` on each whole group, as ``groupBy(group).applyInPandas(fn)``.
 
-    ``fn`` selects rows group by group (a top N, a filter), so applying it to parts of a
-    group and then to the union of the results gives the same answer. With
-    ``pre_reduce`` every input split first applies ``fn`` to what it holds, keeping only
-    its candidates; the final call for a group then sees at most one candidate set per
-    split rather than all the group's rows, which keeps a hot group small.
+def apply_per_group(df: DataFrame, group_col: str, fn: GroupFunction, schema: str) -> DataFrame:
+    """Run ``fn`` on each whole group. It gets the group's rows as an iterator of frames, so a large
+    group never has to be in memory at once.
     """
-    if pre_reduce:
-        def per_split(frames):
-            kept = None
-            for frame in frames:
-                kept = fn(frame if kept is None else pd.concat([kept, frame], ignore_index=True))
-            if kept is not None and not kept.empty:
-                yield kept
-
-        df = df.mapInPandas(per_split, schema)
     return df.groupBy(group_col).applyInPandas(fn, schema)
 
 

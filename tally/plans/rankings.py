@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tally.functions.calendar import utc_date
-from tally.functions.urls import url_item
+from tally.functions.urls import decoded_item, url_item
 from tally.operators.dedup import drop_redelivered
 from tally.operators.ranking import nested_top_n, top_n_per_group, top_n_with_ties
 from tally.operators.urllog import group_item_counts, valid_hits
@@ -101,13 +101,24 @@ def map_groups_top_n(
     counts: DataFrame, group_col: str, n: int, columns: Sequence[str] = ("grp", "item", "cnt")
 ) -> DataFrame:
     """Top ``n`` per group computed by a pandas function that sees one group at a time."""
-    from tally.operators.udfs import apply_per_group, top_n_frame
+    from tally.operators.udfs import apply_per_group, top_n_rows
 
     return apply_per_group(
-        counts.select(*columns), group_col, top_n_frame(n), "grp string, item string, cnt bigint"
+        counts.select(*columns), group_col, top_n_rows(n), "grp string, item string, cnt bigint"
     )
 
 
 def map_partitions_top_n(spark: SparkSession, data_dir: str, n: int = 3) -> DataFrame:
     """Top ``n`` items per group from a user function over whole groups."""
     return map_groups_top_n(group_item_counts(log_lines(spark, data_dir)), "grp", n)
+
+
+def decoded_item_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hits per page: tracking parameters, fragments and percent-encoding do not split its item.
+
+    Lines are counted as written first, so only distinct ones are decoded.
+    """
+    lines = log_lines(spark, data_dir).where(F.col("line").isNotNull())
+    as_written = lines.groupBy("line").agg(F.count(F.lit(1)).alias("cnt"))
+    items = as_written.select(decoded_item("line").alias("item"), "cnt").groupBy("item")
+    return items.agg(F.sum("cnt").cast("bigint").alias("cnt")).orderBy(F.desc("cnt"), "item")
