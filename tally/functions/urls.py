@@ -57,3 +57,22 @@ def invalid_reason(line: Column | str, host: Column | str) -> Column:
         .when(F.instr(line, "/") == 0, F.lit(REASON_NO_SLASH))
         .when(F.coalesce(host, F.lit("")) == "", F.lit(REASON_NO_HOST))
     )
+
+
+def decoded_item(line: Column | str) -> Column:
+    """The item of a line without query string and fragment, percent-decoded once; ``+`` stays.
+
+    An item with a ``%`` that no two hex digits follow, or whose bytes are not UTF-8, stays as written.
+    """
+    written = url_item(F.regexp_extract(_col(line), r"^[^?#]*", 0))
+    decoded = F.try_url_decode(F.replace(written, F.lit("+"), F.lit("%2B")))
+    # Bytes that are not UTF-8 decode to U+FFFD; the item may also have that character itself.
+    own = F.regexp_count(written, F.lit("\\ufffd|(?i:%ef%bf%bd)"))
+    whole = F.regexp_count(decoded, F.lit("\\ufffd")) == own
+    broken = written.rlike("%(?![0-9A-Fa-f]{2})")
+    return F.when(~broken & whole, decoded).otherwise(written)
+
+
+def host_spelling(line: Column | str) -> Column:
+    """The host of a line as written, with user info and port."""
+    return F.regexp_extract(_col(line), r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)", 1)

@@ -17,6 +17,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def checked_slice(slice_col: str, num_slices: int) -> Column:
+    """The slice of a row as a long; an error if it is null or not among ``0..num_slices-1``."""
+    col = F.col(slice_col).cast("bigint")
+    message = F.concat(F.lit(f"{slice_col} is outside 0..{num_slices - 1}: "), F.coalesce(col.cast("string"), F.lit("null")))
+    return F.when((col >= 0) & (col < num_slices), col).otherwise(F.raise_error(message).cast("bigint"))
+
+
 def aggregate_max_sum(df: DataFrame, value: str, slice_col: str, num_slices: int,
                       seed: int, out: str = "total") -> DataFrame:
     """``seed + sum over slices 0..b-1 of max(seed, largest value in the slice)``.
@@ -25,8 +32,9 @@ def aggregate_max_sum(df: DataFrame, value: str, slice_col: str, num_slices: int
     occur are counted in the same aggregate, so no slice table is joined.
     """
     seed_col = F.lit(seed).cast("bigint")
-    in_range = (F.col(slice_col) >= 0) & (F.col(slice_col) < num_slices)
-    per_slice = df.where(in_range).groupBy(slice_col).agg(F.max(value).alias("_m"))
+    per_slice = df.groupBy(checked_slice(slice_col, num_slices).alias(slice_col)).agg(
+        F.max(value).alias("_m")
+    )
     totals = per_slice.agg(
         F.sum(F.greatest(F.col("_m"), seed_col)).alias("_s"), F.count(F.lit(1)).alias("_c")
     )
@@ -59,7 +67,7 @@ def aggregate_concat(df: DataFrame, value: str, order: str, slice_col: str, num_
     Empty slices contribute the bare seed. The parts are gathered into a map of at most
     ``num_slices`` entries and read back in slice order.
     """
-    parts = df.groupBy(slice_col).agg(
+    parts = df.groupBy(checked_slice(slice_col, num_slices).alias(slice_col)).agg(
         F.concat(F.lit(seed), _concat_in_order(value, order)).alias("_part")
     )
     as_map = parts.agg(

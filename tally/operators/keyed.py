@@ -33,11 +33,9 @@ def count_by_value(df: DataFrame, columns: Sequence[str], out: str = "cnt") -> D
 def latest_by_key(df: DataFrame, key: str, value: str, order: str) -> DataFrame:
     """The value of each key's row with the greatest ``order``, also when that value is null.
 
-    ``max(struct(order, value))`` compares on ``order`` first; it is a plain partial
-    aggregate, so no key is ever collected into a list.
+    A partial hash aggregate: no key is collected into a list, and nothing is sorted.
     """
-    latest = F.max(F.struct(F.col(order).alias("o"), F.col(value).alias("v")))
-    return df.groupBy(key).agg(latest.alias("_l")).select(key, F.col("_l.v").alias(value))
+    return df.groupBy(key).agg(F.max_by(value, order).alias(value))
 
 
 def swap_pair(df: DataFrame, key: str, value: str, new_key: str, new_value: str,

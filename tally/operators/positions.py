@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tally.functions.slices import even_slice, even_slice_size
+from tally.operators.folds import checked_slice
 from tally.session import work_root
 
 _ROW_BITS = 33  # monotonically_increasing_id = partition index << 33 | row index
@@ -115,7 +116,9 @@ def slice_profile(df: DataFrame, slice_col: str, num_slices: int) -> DataFrame:
 
     The per-slice counts are gathered into one map of at most ``num_slices`` entries.
     """
-    counts = df.groupBy(slice_col).agg(F.count(F.lit(1)).alias("_c"))
+    counts = df.groupBy(checked_slice(slice_col, num_slices).alias(slice_col)).agg(
+        F.count(F.lit(1)).alias("_c")
+    )
     as_map = counts.agg(
         F.map_from_entries(F.collect_list(F.struct(F.col(slice_col).cast("bigint"), "_c")))
         .alias("_m")

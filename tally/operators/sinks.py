@@ -31,9 +31,11 @@ def write_lines(df: DataFrame, line: Column, path: str) -> None:
 def write_lines_per_group(df: DataFrame, group_col: str, line: Column, path: str) -> None:
     """Write each row as a text line into the sub-folder of its group, under a new ``path``.
 
-    Every task writes the groups it holds; no group is funnelled through one task.
+    Rows are rebalanced by group first: a small group becomes one file, and a large one is split over
+    several tasks.
     """
-    df.select(line.alias("value"), F.col(group_col)).write.mode("errorifexists").partitionBy(
+    lines = df.select(line.alias("value"), F.col(group_col))
+    lines.hint("rebalance", F.col(group_col)).write.mode("errorifexists").partitionBy(
         group_col
     ).text(path)
 
@@ -158,8 +160,12 @@ class RowUpsert:
         self._conn().execute(self.sql, values)
 
 
-def read_sharded(spark: SparkSession, connect, query: str, shards: int, schema: str) -> DataFrame:
-    """Read a DB-API table in ``shards`` parallel tasks; ``query`` takes the shard as parameter."""
+def read_sharded(spark: SparkSession, connect, query: str, shards: int, schema: str,
+                 batch_rows: int = 10_000) -> DataFrame:
+    """Read a DB-API table in ``shards`` parallel tasks; ``query`` takes the shard as parameter.
+
+    A task holds ``batch_rows`` rows at a time.
+    """
 
     names = [f.split()[0] for f in schema.split(",")]
 
@@ -168,12 +174,12 @@ def read_sharded(spark: SparkSession, connect, query: str, shards: int, schema:
         try:
             for batch in batches:
                 for shard in batch.column(0).to_pylist():
-                    rows = conn.execute(query, (shard,)).fetchall()
-                    cols = list(zip(*rows)) if rows else [[] for _ in names]
-                    yield pa.RecordBatch.from_pydict(
-                        {n: list(c) for n, c in zip(names, cols)},
-                        schema=_arrow_schema(schema),
-                    )
+                    found = conn.execute(query, (shard,))
+                    while rows := found.fetchmany(batch_rows):
+                        yield pa.RecordBatch.from_pydict(
+                            {n: list(c) for n, c in zip(names, zip(*rows))},
+                            schema=_arrow_schema(schema),
+                        )
         finally:
             conn.close()
 

@@ -11,6 +11,8 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tally.session import checkpointed
+
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
@@ -18,10 +20,12 @@ def hll_log_k(rsd: float) -> int:
     """HLL register-count exponent whose relative standard error is at most ``rsd``.
 
     An HLL sketch with ``2**k`` registers has a relative standard error of about
-    ``1.04 / sqrt(2**k)``; ``k`` is kept within the 4..21 that the sketch accepts.
+    ``1.04 / sqrt(2**k)``. The sketch takes a ``k`` of 4 to 21, so errors below 0.072% are refused.
     """
     k = math.ceil(math.log2((1.04 / rsd) ** 2))
-    return min(max(k, 4), 21)
+    if k > 21:
+        raise ValueError(f"no sketch has a relative standard error of {rsd}; the least is 0.00072")
+    return max(k, 4)
 
 
 def approx_distinct(df: DataFrame, group_cols: list[str], value: str, rsd: float,
@@ -101,7 +105,8 @@ def heavy_hitters(df: DataFrame, item_col: str, support: float, error: float,
         per_split, "item string, c bigint"
     )
     # The null item carries the split's row count; real items are never null here.
-    merged = summaries.groupBy("item").agg(F.sum("c").alias("c"))
+    # Written once: the estimates, the reduction and the total below all read these few rows.
+    merged = checkpointed(summaries.groupBy("item").agg(F.sum("c").alias("c")))
     counters = merged.where(F.col("item").isNotNull())
     top = counters.orderBy(F.col("c").desc()).limit(k + 1)
     delta = top.agg(F.when(F.count(F.lit(1)) > k, F.min("c")).otherwise(F.lit(0))).scalar()

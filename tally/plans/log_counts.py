@@ -15,9 +15,11 @@ from tally.operators.udfs import nfc_lower, udf_item
 from tally.operators.urllog import group_item_counts, parse_lines, valid_hits
 from tally.plans.rankings import by_hits, item_popularity_of
 from tally.functions.calendar import utc_date
+from tally.functions.urls import host_spelling
 from tally.operators.dedup import drop_redelivered
 from tally.operators.positions import dense_positions
 from tally.operators.running import running_totals
+from tally.session import checkpointed
 from tally.sources.tables import log_lines, read_table
 
 
@@ -83,8 +85,10 @@ def subject_hits(spark: SparkSession, data_dir: str) -> DataFrame:
 def unknown_subject_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups that match no catalog subject exactly, with hits and their smallest host."""
     hits = valid_hits(log_lines(spark, data_dir))
-    per_group = hits.groupBy("grp").agg(
-        F.count(F.lit(1)).alias("hits"), F.min("host").alias("example_host")
+    # A minimum of strings sorts its input, so it runs over the few hosts, not over all hits.
+    per_host = hits.groupBy("grp", "host").agg(F.count(F.lit(1)).alias("hits"))
+    per_group = per_host.groupBy("grp").agg(
+        F.sum("hits").cast("bigint").alias("hits"), F.min("host").alias("example_host")
     )
     subjects = read_table(spark, data_dir, "subjects").select(F.col("subject").alias("grp"))
     return per_group.join(subjects, "grp", "left_anti")
@@ -184,7 +188,7 @@ def cluster_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
     The counts are checkpointed first, so the count of groups and the layout read the
     same materialised counts instead of scanning the log twice.
     """
-    counts = group_item_counts(log_lines(spark, data_dir)).checkpoint(eager=True)
+    counts = checkpointed(group_item_counts(log_lines(spark, data_dir)))
     laid = layout.one_partition_per_group(counts, "grp", "gid")
     return layout.partition_report(laid, "grp", "gid", "cnt")
 
@@ -329,3 +333,10 @@ def item_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
         F.array_sort(F.collect_list("item")).alias("spellings"),
     )
     return per_key.where(F.col("n_spellings") >= 2)
+
+
+def subject_host_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The spellings of the host (case, mirror domain, port, user info) that reach each subject."""
+    hits = valid_hits(log_lines(spark, data_dir), keep=["line"])
+    variants = hits.select(F.lower("grp").alias("subject"), host_spelling("line").alias("spelling"))
+    return variants.groupBy("subject", "spelling").agg(F.count(F.lit(1)).alias("hits"))
