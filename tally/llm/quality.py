@@ -22,6 +22,7 @@ DIMENSIONS = 16
 GRAM_BYTES = (2, 3, 4)
 TEXTS_PER_LABEL = 1000
 EPOCHS = 4
+LEAST_STEPS = 4000  # few texts are read more often
 RATE = 0.05
 BLOCK_BYTES = 8 << 20
 BYTES_AT_ONCE = 1 << 18
@@ -115,8 +116,9 @@ def fit_quality(texts: list[str], labels: list[int], seed: int = 7) -> QualityMo
         times = np.append(np.bincount(vocab.which)[owners], again)
         own, which = np.unique(keys, return_inverse=True)
         bags.append((own, (np.bincount(which, times) / times.sum()).astype(np.float32)))
-    steps, done = EPOCHS * len(texts), 0
-    for _ in range(EPOCHS):
+    epochs = max(EPOCHS, -(-LEAST_STEPS // len(texts)))
+    steps, done = epochs * len(texts), 0
+    for _ in range(epochs):
         for i in random.permutation(len(texts)):
             rate = RATE * (1 - done / steps)
             done += 1
