@@ -23,7 +23,7 @@ GRAM_BYTES = (2, 3, 4)
 TEXTS_PER_LABEL = 1000
 EPOCHS = 4
 LEAST_STEPS = 4000  # few texts are read more often
-RATE = 0.05
+RATE = 0.2
 BLOCK_BYTES = 8 << 20
 BYTES_AT_ONCE = 1 << 18
 
