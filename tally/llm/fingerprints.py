@@ -9,6 +9,7 @@ weights over the sum of the larger ones.
 
 from __future__ import annotations
 
+import hashlib
 from functools import lru_cache
 
 import numpy as np
@@ -110,21 +111,53 @@ def fingerprint(text: Column | str, size: int = SHINGLE_WORDS, samples: int = SA
     return of(text)
 
 
+def agreement(a: str | None, b: str | None) -> float | None:
+    """Share of samples on which two fingerprints agree; null if either is."""
+    if a is None or b is None:
+        return None
+    x, y = (np.frombuffer(bytes.fromhex(z), ">u2") for z in (a, b))
+    return float(np.mean(x == y))
+
+
 def likeness(a: Column | str, b: Column | str) -> Column:
-    """Share of samples on which two fingerprints agree: their estimated similarity, 0 to 1.
+    """The estimated similarity of two texts, 0 to 1, from their fingerprints.
 
     Two empty texts are alike (1), an empty and another text are not (0); null if either is null.
     """
 
     @F.arrow_udf("double")
     def of(left: pa.Array, right: pa.Array) -> pa.Array:
-        out = []
-        for x, y in zip(left.to_pylist(), right.to_pylist()):
-            if x is None or y is None:
-                out.append(None)
-                continue
-            x, y = (np.frombuffer(bytes.fromhex(z), ">u2") for z in (x, y))
-            out.append(float(np.mean(x == y)))
-        return pa.array(out, pa.float64())
+        return pa.array(map(agreement, left.to_pylist(), right.to_pylist()), pa.float64())
 
     return of(a, b)
+
+
+EDIT_SCHEMA = (
+    "doc_id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, "
+    "near_edited double, near_next double"
+)
+
+
+def compare_edits(pairs: pa.Table) -> pa.Table:
+    """Replace the second half of each text by the beginning of the next, and compare the fingerprints.
+
+    ``pairs`` has ``doc_id``, ``text``, ``fingerprint``, ``next_text`` and ``next_fingerprint``.
+    """
+    texts = pairs["text"].to_pylist()
+    edited = [
+        own[: len(own) - len(own) // 2] + following[: len(own) // 2]
+        for own, following in zip(texts, pairs["next_text"].to_pylist())
+    ]
+    after = fingerprint_texts(pa.array(edited, pa.large_string()), SHINGLE_WORDS, SAMPLES)
+    before, following = pairs["fingerprint"].to_pylist(), pairs["next_fingerprint"].to_pylist()
+    return pa.table(
+        {
+            "doc_id": pairs["doc_id"],
+            "n_chars": pa.array(map(len, texts), pa.int64()),
+            "edited_sha256": [hashlib.sha256(t.encode("utf-8", "replace")).hexdigest() for t in edited],
+            "fingerprint": pairs["fingerprint"],
+            "edited_fingerprint": pa.array(after, pa.string()),
+            "near_edited": pa.array(map(agreement, before, after), pa.float64()),
+            "near_next": pa.array(map(agreement, before, following), pa.float64()),
+        }
+    )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tally.llm import token_counts
-from tally.llm.fingerprints import fingerprint, likeness
+from tally.llm.fingerprints import EDIT_SCHEMA, compare_edits, fingerprint
 from tally.llm.language import (
     TEXTS_PER_LANGUAGE,
     LanguageModel,
@@ -37,25 +37,7 @@ def fingerprint_edits(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", F.coalesce("text", F.lit("")).alias("text")
     )
     docs = docs.withColumn("fingerprint", fingerprint("text"))
-    pairs = with_following(docs, "doc_id", ["text", "fingerprint"])
-    half = F.expr("int(length(text) div 2)")
-    edited = F.concat(
-        F.left(F.col("text"), F.length("text") - half), F.left(F.col("next_text"), half)
-    )
-    return (
-        pairs.select("doc_id", F.length("text").cast("long").alias("n_chars"),
-                     edited.alias("edited"), "fingerprint", "next_fingerprint")
-        .withColumn("edited_fingerprint", fingerprint("edited"))
-        .select(
-            "doc_id",
-            "n_chars",
-            F.sha2("edited", 256).alias("edited_sha256"),
-            "fingerprint",
-            "edited_fingerprint",
-            likeness("fingerprint", "edited_fingerprint").alias("near_edited"),
-            likeness("fingerprint", "next_fingerprint").alias("near_next"),
-        )
-    )
+    return with_following(docs, "doc_id", ["text", "fingerprint"], compare_edits, EDIT_SCHEMA)
 
 
 def pack_documents(spark: SparkSession, data_dir: str) -> DataFrame:

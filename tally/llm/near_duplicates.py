@@ -19,12 +19,13 @@ import math
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 
 from tally.llm.components import component_labels
 from tally.llm.storage import saved
-from tally.llm.text_arrays import blocks, mix, shingles, words
+from tally.llm.text_arrays import blocks, gather_spans, mix, shingles, words
 
 SIMILARITY = 0.8
 SHINGLE_WORDS = 5
@@ -36,6 +37,7 @@ TOP_REGISTER = (1 << 16) - 2
 # Pairs whose estimated similarity lies this many standard errors below the threshold are dropped.
 MARGIN_ERRORS = 5.0
 _ELEMENTS_AT_ONCE = 1024
+PAGE_SETS = 256
 # Longs that hold the lowest bits of the registers. Unequal registers still agree on it half the time.
 _PARITY_LONGS = BANDS * BAND_REGISTERS // 64
 
@@ -204,12 +206,8 @@ def _likely(pairs: DataFrame, nodes: DataFrame, similarity: float) -> DataFrame:
     )
 
 
-def _linked(
-    pairs: DataFrame, docs: DataFrame, doc_id: str, text: str, size: int, similarity: float
-) -> DataFrame:
-    """The pairs ``a, b`` whose full sets are similar enough."""
-    parts = round(similarity * 100)
-    needed = pairs.select(F.explode(F.array("id_a", "id_b")).alias("needed")).distinct()
+def _full_sets(needed: DataFrame, docs: DataFrame, doc_id: str, text: str, size: int) -> DataFrame:
+    """``node, elements``: the sets of the texts whose ids are ``needed``."""
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -221,10 +219,19 @@ def _linked(
             )
 
     texts = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text"))
-    wanted = texts.join(needed, F.col("id").eqNullSafe(F.col("needed")), "left_semi")
+    wanted = texts.join(needed.distinct(), F.col("id").eqNullSafe(F.col("needed")), "left_semi")
     # One row for each node, also where several rows share an id.
     elements = saved(wanted.mapInArrow(sets, "node binary, elements binary"), "shingle-sets")
-    elements = elements.dropDuplicates(["node"])
+    return elements.dropDuplicates(["node"])
+
+
+def _linked(
+    pairs: DataFrame, docs: DataFrame, doc_id: str, text: str, size: int, similarity: float
+) -> DataFrame:
+    """The pairs ``a, b`` whose full sets are similar enough."""
+    parts = round(similarity * 100)
+    needed = pairs.select(F.explode(F.array("id_a", "id_b")).alias("needed"))
+    elements = _full_sets(needed, docs, doc_id, text, size)
 
     @F.arrow_udf("boolean")
     def similar(a: pa.Array, b: pa.Array) -> pa.Array:
@@ -245,6 +252,49 @@ def _linked(
     )
 
 
+def _linked_to_pages(rows: DataFrame, similarity: float) -> DataFrame:
+    """Links ``a, b`` between the visitors of a page of sets and its members.
+
+    Rows are ``label, page, visits, node, elements``. One link for each visitor and page is enough, as the
+    members belong to one component already.
+    """
+    parts = round(similarity * 100)
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        at, nodes, sets, index = None, [], [], None
+        for batch in batches:
+            links = []
+            for label, page, visits, node, elements in batch.itertuples(index=False):
+                own = np.frombuffer(elements, np.uint64)
+                if (label, page) != at:
+                    at, nodes, sets, index = (label, page), [], [], None
+                if not visits:
+                    nodes.append(node)
+                    sets.append(own)
+                    continue
+                if not sets:
+                    continue
+                if index is None:
+                    sizes = np.array([len(x) for x in sets])
+                    joined, owner = np.concatenate(sets), np.repeat(np.arange(len(sets)), sizes)
+                    order = np.argsort(joined, kind="stable")
+                    index = joined[order], owner[order], sizes
+                joined, owner, sizes = index
+                first = np.searchsorted(joined, own)
+                times = np.searchsorted(joined, own, "right") - first
+                common = np.bincount(gather_spans(owner, first, times), minlength=len(sizes))
+                alike = np.flatnonzero(100 * common >= parts * (sizes + len(own) - common))
+                if len(alike):
+                    links.append(sorted((bytes(node), bytes(nodes[alike[0]]))))
+            yield pd.DataFrame(links, columns=["a", "b"])
+
+    return (
+        rows.repartition("label", "page")
+        .sortWithinPartitions("label", "page", "visits")
+        .mapInPandas(run, "a binary, b binary")
+    )
+
+
 def near_duplicates(
     docs: DataFrame,
     doc_id: str = "doc_id",
@@ -307,12 +357,17 @@ def near_duplicates(
         .filter("n > 1")
         .select("bucket", "main")
     )
-    mixed = saved(placed.join(main, "bucket").join(_with_parities(nodes), "node"), "mixed")
+    members = labels.groupBy("label").count().filter(F.col("count") > PAGE_SETS)
+    members = members.select(F.col("label").alias("main"), F.ceil(F.col("count") / PAGE_SETS).alias("pages"))
+    mixed = saved(
+        placed.join(main, "bucket").join(_with_parities(nodes), "node").join(members, "main", "left"),
+        "mixed",
+    )
     left = mixed.filter("label != main").select(
         "bucket", F.col("node").alias("x"), F.col("label").alias("label_x"), F.col("size").alias("size_x"),
         *[F.col(f"p{i}").alias(f"q{i}") for i in range(_PARITY_LONGS)],
     )
-    right = mixed.withColumnRenamed("node", "y")
+    right = mixed.filter("label != main or pages is null").withColumnRenamed("node", "y")
     crossing = (
         left.join(right, "bucket")
         .filter("label != label_x and (label = main or x < y)")
@@ -322,7 +377,30 @@ def near_duplicates(
         .distinct()
         .join(stars, ["a", "b"], "left_anti")
     )
-    labels = component_labels(links.unionByName(check(crossing)))
+
+    # A large component is compared page by page with those that share a bucket with it.
+    visits = mixed.filter("label != main and pages is not null").select("node", "main", "pages").distinct()
+    visits = saved(visits, "visits")
+    hosts = labels.join(visits.select(F.col("main").alias("label"), "pages").distinct(), "label")
+    dealt = hosts.select(
+        "label", F.pmod(F.xxhash64("node"), "pages").alias("page"), F.lit(False).alias("visits"), "node"
+    ).unionByName(
+        visits.select(
+            F.col("main").alias("label"),
+            F.explode(F.sequence(F.lit(0).cast("long"), F.col("pages") - 1)).alias("page"),
+            F.lit(True).alias("visits"),
+            "node",
+        )
+    )
+    ids = nodes.join(dealt.select("node").distinct(), "node").select(F.col("id").alias("needed"))
+    elements = _full_sets(ids, docs, doc_id, text, shingle_words)
+    paged = saved(
+        _linked_to_pages(
+            dealt.join(elements, "node").select("label", "page", "visits", "node", "elements"), similarity
+        ),
+        "page-links",
+    )
+    labels = component_labels(links.unionByName(check(crossing)).unionByName(paged))
 
     members = nodes.select("node", "id").join(labels, "node", "left").withColumn(
         "label", F.coalesce("label", "node")

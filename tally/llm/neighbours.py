@@ -7,14 +7,16 @@ also sent to the range before it. The text columns are shuffled once.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.types import StructField, StructType
 
 LOWEST = -(2**63)
 MAX_RANGES_LOG2 = 12
+ROWS_AT_ONCE = 500
 
 
 def _range_of(key, splits: list[int]):
@@ -30,13 +32,17 @@ def _range_of(key, splits: list[int]):
     )
 
 
-def with_following(docs: DataFrame, order: str, columns: list[str]) -> DataFrame:
+def with_following(
+    docs: DataFrame, order: str, columns: list[str],
+    compute: Callable[[pa.Table], pa.Table] | None = None, schema: str | None = None,
+) -> DataFrame:
     """Add ``next_<column>`` for each of ``columns``: its value in the following row.
 
     Rows follow one another by descending ``order`` (an integer column); after the last comes the
     first again, so a single row follows itself. Null order values come last. Rows with equal order
     values are ordered by ``columns``. An empty table stays empty. Only ``order`` and ``columns``
-    are returned beside the new columns.
+    are returned beside the new columns. With ``compute``, its results of ``schema`` are returned instead; it
+    gets a few hundred of these rows at a time.
     """
     spark = docs.sparkSession
     key = F.coalesce(F.col(order).cast("long"), F.lit(LOWEST))
@@ -75,22 +81,23 @@ def with_following(docs: DataFrame, order: str, columns: list[str]) -> DataFrame
         .select("range", "guest", order, *columns)
     )
     fields = placed.schema.fields[2:]
-    schema = StructType(
+    pairs = StructType(
         [*fields, *(StructField(f"next_{f.name}", f.dataType) for f in fields[1:])]
     )
 
     def follow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = None  # the last row so far, whose follower is in the next batch
+        held = None  # the last row so far, whose follower is yet to come
         for batch in batches:
-            table = pa.Table.from_batches([batch])
-            if held is not None:
-                table = pa.concat_tables([held, table]).combine_chunks()
-            held = table.slice(len(table) - 1)
-            rows, after = table.slice(0, len(table) - 1), table.slice(1)
-            keep = pa.compute.invert(rows["guest"])
-            own, following = rows.filter(keep), after.filter(keep)
-            columns_out = [own[f.name] for f in fields] + [following[f.name] for f in fields[1:]]
-            out = pa.table(columns_out, names=schema.names)
-            yield from out.to_batches()
+            for at in range(0, len(batch), ROWS_AT_ONCE):
+                table = pa.Table.from_batches([batch.slice(at, ROWS_AT_ONCE)])
+                if held is not None:
+                    table = pa.concat_tables([held, table])
+                held = table.slice(len(table) - 1)
+                rows, after = table.slice(0, len(table) - 1), table.slice(1)
+                keep = pc.invert(rows["guest"])
+                own, following = rows.filter(keep), after.filter(keep)
+                both = [own[f.name] for f in fields] + [following[f.name] for f in fields[1:]]
+                out = pa.table(both, names=pairs.names)
+                yield from (compute(out) if compute else out).combine_chunks().to_batches()
 
-    return placed.mapInArrow(follow, schema)
+    return placed.mapInArrow(follow, schema or pairs)
