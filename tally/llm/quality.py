@@ -18,6 +18,7 @@ from tally.llm.text_arrays import Vocabulary, blocks, mix, vocabulary
 
 BUCKETS = 1 << 17
 REPEAT = BUCKETS  # the feature of a word that follows itself
+REPEAT_COUNTS = 10  # it weighs about as much as the features of a word together
 DIMENSIONS = 16
 GRAM_BYTES = (2, 3, 4)
 TEXTS_PER_LABEL = 1000
@@ -59,13 +60,13 @@ def _features(vocab: Vocabulary, lo: int, hi: int) -> tuple[np.ndarray, np.ndarr
 
 
 def _repeats(vocab: Vocabulary) -> np.ndarray:
-    """How often each text repeats a word at once."""
+    """Weight of the feature REPEAT in each text."""
     again = np.zeros(len(vocab.which) + 1, np.int64)
     again[2:] = vocab.which[1:] == vocab.which[:-1]
     starts = vocab.bounds[:-1]
     again[starts[starts < vocab.bounds[1:]] + 1] = 0  # a text's first word follows nothing
     again = np.cumsum(again)
-    return again[vocab.bounds[1:]] - again[vocab.bounds[:-1]]
+    return REPEAT_COUNTS * (again[vocab.bounds[1:]] - again[vocab.bounds[:-1]])
 
 
 @dataclass
