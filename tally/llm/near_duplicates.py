@@ -36,25 +36,25 @@ RATE = 20.0
 TOP_REGISTER = (1 << 16) - 2
 # Pairs whose estimated similarity lies this many standard errors below the threshold are dropped.
 MARGIN_ERRORS = 5.0
-_ELEMENTS_AT_ONCE = 1024
+_ELEMENTS_AT_ONCE = 512
 PAGE_SETS = 256
 # Longs that hold the lowest bits of the registers. Unequal registers still agree on it half the time.
 _PARITY_LONGS = BANDS * BAND_REGISTERS // 64
 
 
 def sketch(elements: np.ndarray, registers: int) -> np.ndarray:
-    """SetSketch registers of a non-empty array of element hashes, as unsigned 16-bit numbers."""
-    seeds = mix(np.arange(1, registers + 1, dtype=np.uint64) * np.uint64(0xA0761D6478BD642F))
-    flips, factors = seeds.view(np.uint32).reshape(registers, 2).T
+    """SetSketch registers of a non-empty array of element hashes, as unsigned 16-bit numbers.
+
+    The hashes are random already, so one odd factor for each register is enough to order them anew.
+    """
+    factors = mix(np.arange(1, registers + 1, dtype=np.uint64) * np.uint64(0xA0761D6478BD642F))
+    factors = factors.astype(np.uint32)[:, None] | np.uint32(1)
+    low = np.maximum(elements.astype(np.uint32), 1)  # zero would be the least in every register
     least = np.full(registers, 2**32 - 1, np.uint32)
-    low = (elements & np.uint64(0xFFFFFFFF)).astype(np.uint32)
+    room = np.empty((registers, min(len(low), _ELEMENTS_AT_ONCE)), np.uint32)
     for lo in range(0, len(low), _ELEMENTS_AT_ONCE):
-        h = low[None, lo : lo + _ELEMENTS_AT_ONCE] ^ flips[:, None]
-        h *= (factors | np.uint32(1))[:, None]
-        h ^= h >> np.uint32(16)
-        h *= np.uint32(0x7FEB352D)
-        h ^= h >> np.uint32(15)
-        np.minimum(least, h.min(axis=1), out=least)
+        part = low[lo : lo + _ELEMENTS_AT_ONCE]
+        np.minimum(least, np.multiply(part, factors, out=room[:, : len(part)]).min(axis=1), out=least)
     # The smallest of uniform hashes is also that of the exponential variates they stand for.
     exponential = -np.log1p(-(least + 0.5) * 2.0**-32) / RATE
     scale = np.floor(1 - np.log(exponential) / math.log(BASE))
