@@ -21,7 +21,7 @@ TEXTS_PER_LANGUAGE = 400
 UNDETERMINED = "und"
 ALPHABET = 1 << 16  # what is left for unseen characters is spread over so many
 SHORT_TEXT_DEVIATIONS = 4.0
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 2 << 20
 CHARACTERS_AT_ONCE = 1 << 15
 EDGE = 0x20
 _STEP = 0x9E3779B97F4A7C15
