@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.functions import pandas_udf, udtf
+from pyspark.sql.functions import arrow_udtf, pandas_udf
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -56,24 +56,27 @@ def split_on_space(text: str) -> list[str]:
     return pieces
 
 
-@udtf(
-    returnType=StructType([StructField("pos", LongType()), StructField("tag", StringType())]),
-    useArrow=True,
-)
 class SplitTags:
-    """One row per space-separated tag of a string, with its 0-based position."""
+    """Each row of a batch once per space-separated tag, with the tag's 0-based position.
 
-    def eval(self, tags: str | None):
-        if tags is None:
-            return
-        for pos, tag in enumerate(split_on_space(tags)):
-            yield pos, tag
+    The table function gets whole batches; the last column holds the tags, the others are repeated. A row
+    without tags gives none.
+    """
+
+    def eval(self, rows: pa.RecordBatch) -> Iterator[pa.Table]:
+        tags = [None if t is None else split_on_space(t) for t in rows.columns[-1].to_pylist()]
+        lists = pa.array(tags, pa.list_(pa.string()))
+        kept = rows.take(pc.list_parent_indices(lists))
+        pos = [i for own in tags for i in range(len(own or []))]
+        columns = [*kept.columns[:-1], pa.array(pos, pa.int64()), lists.flatten()]
+        yield pa.table(columns, names=[*rows.schema.names[:-1], "pos", "tag"])
 
 
 def expand_tags(df: DataFrame, tags_col: str, keep: list[str]) -> DataFrame:
-    """Lateral join of each row with :class:`SplitTags` over ``tags_col``."""
-    expanded = df.lateralJoin(SplitTags(F.col(tags_col).outer()))
-    return expanded.select(*keep, "pos", "tag")
+    """The ``keep`` columns of each row, repeated for every tag that :class:`SplitTags` finds in it."""
+    rows = df.select(*keep, tags_col)
+    schema = StructType([*rows.schema.fields[:-1], StructField("pos", LongType()), StructField("tag", StringType())])
+    return arrow_udtf(SplitTags, returnType=schema)(rows.asTable())
 
 
 # --- per-group function ----------------------------------------------------------------
