@@ -8,6 +8,8 @@ from __future__ import annotations
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
@@ -27,4 +29,5 @@ def records(spark: SparkSession, path: str, schema: str) -> list[Row]:
 
 def add_record(spark: SparkSession, path: str, schema: str, values: tuple) -> None:
     """Add one record, as a single file that appears at once."""
-    spark.createDataFrame([values], schema).coalesce(1).write.mode("append").parquet(path)
+    fields = [F.lit(v).cast(f.dataType).alias(f.name) for f, v in zip(StructType.fromDDL(schema), values)]
+    spark.range(1, numPartitions=1).select(*fields).write.mode("append").parquet(path)

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
@@ -35,7 +35,7 @@ TEXT_LINES_SCHEMA = StructType(
 LATENESS = "2 hours"
 
 
-def stream_path(spark: SparkSession, path: str, schema: StructType,
+def stream_path(spark: SparkSession, path: str, schema: StructType | str,
                 max_files_per_trigger: int | None = None) -> DataFrame:
     """A file stream over Parquet files at ``path`` (a folder or a glob)."""
     reader = spark.readStream.schema(schema)
@@ -44,7 +44,7 @@ def stream_path(spark: SparkSession, path: str, schema: StructType,
     return reader.parquet(path)
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, schema: StructType,
+def stream_table(spark: SparkSession, data_dir: str, name: str, schema: StructType | str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream ``<data_dir>/<name>.parquet``, a single file or a folder of files.
 
@@ -86,12 +86,13 @@ BATCHES_PER_BASE = 50
 _BASE_SCHEMA = "upto bigint, path string"
 
 
-def latest_values(spark: SparkSession, path: str, keys: list[str], values: list[str],
-                  schema: str) -> DataFrame:
-    """The newest row of every key over all batch folders (greatest batch id wins).
+def folded_batches(spark: SparkSession, path: str, keys: list[str], values: dict[str, Column],
+                   schema: str) -> DataFrame:
+    """One row per key over all batch folders, its ``values`` merged by the given aggregates.
 
-    Every ``BATCHES_PER_BASE`` batches the newest rows are written to a base table. Later calls read that
-    and only the batches after it, so a stream that runs for months stays cheap to read.
+    Every ``BATCHES_PER_BASE`` batches the merged rows are written to a base table. Later calls read that
+    and only the batches after it, so a stream that runs for months stays cheap to read. An aggregate must
+    therefore give the same when some rows were merged before, as a sum or a minimum does.
     """
     bases = records(spark, f"{path}-bases", _BASE_SCHEMA)
     newest = max(bases, key=lambda r: r["upto"], default=None)
@@ -101,16 +102,22 @@ def latest_values(spark: SparkSession, path: str, keys: list[str], values: list[
     if newest:
         base = spark.read.schema(schema).parquet(newest["path"])
         rows = rows.unionByName(base.withColumn("batch_id", F.lit(upto)))
-    latest = rows.groupBy(*keys).agg(*[F.max_by(v, "batch_id").alias(v) for v in values])
+    merged = rows.groupBy(*keys).agg(*[value.alias(name) for name, value in values.items()])
     ids = [r["batch_id"] for r in updates.select("batch_id").distinct().collect()]
     if len(ids) < BATCHES_PER_BASE:
-        return latest
+        return merged
     folder = f"{path}-base/{uuid.uuid4().hex[:16]}"
-    latest.write.parquet(folder)
+    merged.write.parquet(folder)
     add_record(spark, f"{path}-bases", _BASE_SCHEMA, (max(ids), folder))
     return spark.read.schema(schema).parquet(folder)
 
 
+def latest_values(spark: SparkSession, path: str, keys: list[str], values: list[str],
+                  schema: str) -> DataFrame:
+    """The newest row of every key over all batch folders (greatest batch id wins)."""
+    return folded_batches(spark, path, keys, {v: F.max_by(v, "batch_id") for v in values}, schema)
+
+
 def _dirs(spark: SparkSession, out_dir: str | None, label: str) -> tuple[str, str]:
     root = out_dir or new_output_dir(spark, label)
     return f"{root}/output", f"{root}/checkpoint"

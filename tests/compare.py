@@ -8,7 +8,10 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ["access_log", "text_lines", "pairs", "subjects", "documents", "pages"]
+TABLES = [
+    "access_log", "text_lines", "pairs", "subjects", "documents", "pages",
+    "events", "orders", "lineitem", "customer", "nation", "region",
+]
 
 
 def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:

@@ -10,6 +10,8 @@ import pytest
 
 from tally.plans import sql_text
 from tally.streaming import jobs as streaming
+from tally.streaming.silences import SILENCE_MS, join_runs, stream_silence_alerts
+from tally.streaming.visits import stream_user_visits
 from tests.compare import diff, duck_rows, duckdb_over, spark_rows
 
 
@@ -98,3 +100,32 @@ def test_ingest_stream_restart_writes_each_id_once(spark, sf0001, landing, scrat
     ids = clean.select("rec_id").union(quarantine.select("rec_id"))
     distinct_ids = spark.read.parquet(source).select("rec_id").distinct().count()
     assert ids.count() == ids.distinct().count() == distinct_ids
+
+
+def test_visits_in_small_batches_and_restart(spark, sf0001, landing, scratch, monkeypatch):
+    monkeypatch.setattr(streaming, "BATCHES_PER_BASE", 3)
+    source, out = os.path.join(sf0001, "events.parquet"), os.path.join(scratch, "out")
+    land(source, landing, "events", 8, 0, 5)
+    stream_user_visits(spark, landing, out_dir=out, max_files_per_trigger=1)
+    land(source, landing, "events", 8, 5, 8)
+    final = stream_user_visits(spark, landing, out_dir=out, max_files_per_trigger=1)
+    assert diff(spark_rows(final), duck_rows(duckdb_over_landing(landing, "events"), sql_text("user_visits"))) == ""
+
+
+def test_silence_alerts_in_small_batches_and_restart(spark, sf001, landing, scratch):
+    from importlib import resources
+
+    sql = resources.files("tally.streaming").joinpath("silence_alerts.sql").read_text()
+    source, out = os.path.join(sf001, "access_log.parquet"), os.path.join(scratch, "out")
+    land(source, landing, "access_log", 12, 0, 5)
+    first = spark_rows(stream_silence_alerts(spark, landing, out_dir=out, max_files_per_trigger=1))
+    assert diff(first, duck_rows(duckdb_over_landing(landing, "access_log"), sql)) == ""
+    land(source, landing, "access_log", 12, 5, 12)
+    final = stream_silence_alerts(spark, landing, out_dir=out, max_files_per_trigger=1)
+    assert diff(spark_rows(final), duck_rows(duckdb_over_landing(landing, "access_log"), sql)) == ""
+
+
+def test_runs_join_up_to_a_silence_apart():
+    hour = SILENCE_MS * 1000
+    runs = [(hour * 5, hour * 5, 1), (0, 10, 2), (hour + 10, hour + 20, 3), (2 * hour + 21, 2 * hour + 30, 4)]
+    assert join_runs(runs, hour) == [(0, hour + 20, 5), (2 * hour + 21, 2 * hour + 30, 4), (hour * 5, hour * 5, 1)]
