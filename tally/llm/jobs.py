@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tally.llm import token_counts
+from tally.llm.filter_audit import audit_orders, failure_counts
 from tally.llm.fingerprints import EDIT_SCHEMA, compare_edits, fingerprint
 from tally.llm.language import (
     TEXTS_PER_LANGUAGE,
@@ -22,6 +23,8 @@ from tally.llm.samples import held_out, labelled_sample
 from tally.llm.secrets import BASE_RULES, find_secrets, written_spans
 from tally.llm.storage import saved
 from tally.llm.token_counts import token_count
+from tally.llm.toxicity import TEXTS_PER_LABEL as TEXTS_PER_TOXIC_LABEL, fit_toxicity, toxicity_score
+from tally.llm.vector_codes import codebooks_sha256, compress_vectors
 from tally.llm.vector_search import top_inner_products
 from tally.sources.tables import read_table
 
@@ -140,3 +143,36 @@ def scan_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(written_spans(F.filter("secrets", lambda s: s["kind"].isin(base))), 256).alias("base_sha256"),
         written_spans(F.col("secrets")).alias("spans"),
     )
+
+
+def encode_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A code of eight bytes for every embedding, with its error and that of all embeddings of its label."""
+    vectors = read_table(spark, data_dir, "embeddings").select("vec_id", "label", "embedding")
+    coded, codebooks = compress_vectors(vectors, "vec_id", "embedding")
+    coded = saved(coded.select("vec_id", "label", "vector_code.*"), "vector_codes")
+    per_label = coded.groupBy(F.col("label").alias("same")).agg(F.sum("error").alias("label_error"))
+    return coded.join(per_label, F.col("label").eqNullSafe(F.col("same"))).select(
+        "vec_id", "code", "error", "label_error", F.lit(codebooks_sha256(codebooks)).alias("codebooks_sha256")
+    )
+
+
+def audit_filters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five common filters keep and remove of each language's documents, in every order."""
+    return audit_orders(failure_counts(
+        read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
+    ))
+
+
+def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely every document is toxic, learned from labelled documents not held out."""
+    docs = read_table(spark, data_dir, "documents")
+    labels = read_table(spark, data_dir, "labels")
+    folds = {"folds": 5, "fold": 0}
+    model = fit_toxicity(
+        *labelled_sample(docs, labels, "doc_id", "text", "toxic", TEXTS_PER_TOXIC_LABEL, **folds)
+    )
+    return docs.select(
+        "doc_id",
+        held_out("doc_id", **folds).alias("held_out"),
+        toxicity_score(spark, model, "text").alias("score"),
+    ).withColumn("predicted", (F.col("score") >= 0.5).cast("int"))

@@ -6,33 +6,36 @@ from pyspark.sql import DataFrame, Window, functions as F
 
 FOLDS = 4
 HELD_OUT_FOLD = 2
+SALTS = 64
 
 
-def held_out(doc_id: str):
-    """Whether a row is kept from learning: CRC-32 of its id as text, modulo 4, is 2."""
+def held_out(doc_id: str, folds: int = FOLDS, fold: int = HELD_OUT_FOLD):
+    """Whether a row is kept from learning: CRC-32 of its id as text, modulo ``folds``, is ``fold``."""
     return F.coalesce(
-        F.crc32(F.col(doc_id).cast("string").cast("binary")) % FOLDS == HELD_OUT_FOLD, F.lit(True)
+        F.crc32(F.col(doc_id).cast("string").cast("binary")) % folds == fold, F.lit(True)
     )
 
 
 def labelled_sample(
     docs: DataFrame, labels: DataFrame, doc_id: str, text: str, label: str, per_label: int,
-    longest: int = 1 << 20,
+    longest: int = 1 << 20, folds: int = FOLDS, fold: int = HELD_OUT_FOLD,
 ) -> tuple[list[str], list]:
     """Texts and labels of at most ``per_label`` rows of each label, none of them held out.
 
     Rows are chosen by the hash of their id, so the choice is the same in every run. Texts of more
-    than ``longest`` bytes are left out. The result is small and comes to the driver.
+    than ``longest`` bytes are left out. The result is small and comes to the driver. A common label is
+    first cut down in many parts, so no task ranks all of its rows.
     """
-    rank = Window.partitionBy("label").orderBy(F.xxhash64("key"), "key")
     chosen = (
         labels.select(F.col(doc_id).alias("key"), F.col(label).alias("label"))
-        .filter(F.col("label").isNotNull() & ~held_out("key"))
+        .filter(F.col("label").isNotNull() & ~held_out("key", folds, fold))
         .distinct()
-        .withColumn("rank", F.row_number().over(rank))
-        .filter(F.col("rank") <= per_label)
-        .select("key", "label")
+        .withColumn("salt", F.pmod(F.crc32(F.col("key").cast("string").cast("binary")), F.lit(SALTS)))
     )
+    for part in (["label", "salt"], ["label"]):
+        rank = Window.partitionBy(*part).orderBy(F.xxhash64("key"), "key")
+        chosen = chosen.withColumn("rank", F.row_number().over(rank)).filter(F.col("rank") <= per_label)
+    chosen = chosen.select("key", "label")
     texts = docs.select(F.col(doc_id).alias("key"), F.col(text).alias("text"))
     rows = (
         texts.filter(F.octet_length("text") <= longest).join(F.broadcast(chosen), "key").collect()
