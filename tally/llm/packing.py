@@ -11,6 +11,7 @@ import base64
 import heapq
 import math
 import os
+import re
 import zlib
 from collections.abc import Iterator
 
@@ -29,20 +30,23 @@ SPLIT_PATTERN = (
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 )
 ENCODED_BYTES = 4 << 20
+SPECIAL_TOKENS = {"<|endoftext|>": 50256}
 
 
 class Encoder:
     """A byte-level BPE that turns whole columns of texts into token ids.
 
     No token spans a single space between two other characters, so texts are cut there and each
-    distinct piece of a block is encoded once. Strings of special tokens are ordinary text.
+    distinct piece of a block is encoded once. Where a text spells out one of the ``special`` tokens, it gets
+    that token's id; without them such strings are ordinary text.
     """
 
-    def __init__(self, vocabulary: str):
+    def __init__(self, vocabulary: str, special: dict[str, int] | None = None):
         ranks = {base64.b64decode(t): int(r) for t, r in map(str.split, vocabulary.splitlines())}
         self._encoding = tiktoken.Encoding(
-            "byte-bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
+            "byte-bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=special or {}
         )
+        self._special = [token.encode() for token in special or {}]
         self._sizes = np.zeros(max(ranks.values()) + 1, np.int64)
         for token, rank in ranks.items():
             self._sizes[rank] = len(token)
@@ -66,6 +70,20 @@ class Encoder:
 
     def encode(self, block: Block) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, one after the other, and where each text's begin and end."""
+        ids, bounds = self._encode_ordinary(block)
+        whole = block.data.tobytes() if self._special else b""
+        marked = {
+            int(np.searchsorted(block.offsets, found.start(), "right")) - 1
+            for token in self._special for found in re.finditer(re.escape(token), whole)
+        }
+        if not marked:
+            return ids, bounds
+        texts = np.split(ids, bounds[1:-1])
+        for i in marked:
+            texts[i] = np.array(self._encoding.encode(block.text(i), allowed_special="all"), np.uint32)
+        return np.concatenate(texts), np.cumsum([0, *map(len, texts)])
+
+    def _encode_ordinary(self, block: Block) -> tuple[np.ndarray, np.ndarray]:
         mask = self._piece_starts(block)
         starts = np.flatnonzero(mask)
         lengths = np.diff(np.append(starts, len(block.data)))
@@ -87,7 +105,7 @@ class Encoder:
         rest = sample[order[1]]
         if len(rest):
             joined = gather_spans(block.data, starts[rest], lengths[rest]).tobytes()
-            own = self._encoding.encode_to_numpy(joined.decode("utf-8", "replace"))
+            own = self._encoding.encode_to_numpy(joined.decode("utf-8", "replace"), disallowed_special=())
             ends = np.searchsorted(np.cumsum(self._sizes[own]), np.cumsum(lengths[rest])) + 1
             counts[order[1]] = np.diff(ends, prepend=0)
             ids.append(own.astype(np.uint32))
@@ -107,12 +125,14 @@ def token_pieces(
     text: str = "text",
     sequence_tokens: int = SEQUENCE_TOKENS,
     end_id: int = 0,
+    special_tokens: dict[str, int] | None = SPECIAL_TOKENS,
 ) -> DataFrame:
     """Cut each document's ids, with ``end_id`` after them, into pieces of a sequence and a rest.
 
     A null text is an empty one: its only id is ``end_id``. One row for each piece: the document's
     id, ``start``, ``length``, ``ids_crc32`` (of the ids as little-endian 32-bit numbers),
-    ``doc_tokens`` and ``row``, a number that tells rows with equal ids apart.
+    ``doc_tokens`` and ``row``, a number that tells rows with equal ids apart. With ``special_tokens=None``,
+    strings such as ``<|endoftext|>`` are encoded as the ordinary text that they are.
     """
     with open(vocabulary_path, encoding="ascii") as file:
         vocabulary = docs.sparkSession.sparkContext.broadcast(file.read())  # 1 MB, a fixed file
@@ -121,7 +141,7 @@ def token_pieces(
     step = 4 * sequence_tokens
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(vocabulary.value)
+        encoder = Encoder(vocabulary.value, special_tokens)
         for batch in batches:
             rows, places = [], []
             for block in blocks(batch["text"], ENCODED_BYTES):
