@@ -10,12 +10,15 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
+from tally.llm.storage import saved
+
 WORD = r"[^\x20\x09-\x0D]+"
 BETWEEN_WORDS = r"[\x20\x09-\x0D]+"
 DECORATION = "#$%&*+/<=>@\\^_`{|}~0123456789"
 WEIGHTS = (5, 2, 1)
 MOST_EPOCHS = 3
 DOCUMENTS_PER_BUCKET = 5000
+SOURCES_TO_BROADCAST = 100_000
 
 
 def word_number(text: str) -> Column:
@@ -47,7 +50,13 @@ def with_draws(docs: DataFrame, doc_id: str, text: str, source: str, seed: int =
 
 
 def _with_source(rows: DataFrame, per_source: DataFrame, more: tuple[str, ...] = ()) -> DataFrame:
-    """Join a table with few rows for each source, null being a source too."""
+    """Join a table with one row for each source, null being a source too.
+
+    The rows stay where they are, so a source that holds many of them is no burden. Only with more sources
+    than ``SOURCES_TO_BROADCAST`` do they move, and Spark then splits what is too large for one task.
+    """
+    if per_source.count() <= SOURCES_TO_BROADCAST:
+        per_source = F.broadcast(per_source)
     other = per_source.withColumnsRenamed({c: f"own_{c}" for c in ("mix_source", *more)})
     same = rows["mix_source"].eqNullSafe(other["own_mix_source"])
     for c in more:
@@ -89,17 +98,19 @@ def source_cuts(draws: DataFrame, weights=WEIGHTS, most_epochs: int = MOST_EPOCH
     those at the cut, more than one only if rows repeat, give ``cut_words`` words each.
     """
     sizes = draws.groupBy("mix_source").agg(
-        F.sum("mix_size").alias("source_size"), F.count("*").alias("documents")
+        F.sum("mix_size").alias("source_size"), F.count("*").alias("documents"),
+        F.avg("mix_key").alias("mean_key"),
     )
     targets = source_targets(sizes, weights, most_epochs)
     epochs = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size") + 1e-12))
     rest = F.round(F.col("target") - F.col("epochs") * F.col("source_size")).cast("long")
     targets = targets.withColumn("epochs", F.coalesce(epochs, F.lit(0))).withColumn("rest", rest)
+    targets = saved(targets, "mix_targets")
 
     # Buckets of the keys, whose distribution is close to exponential, hold about as many documents each.
     parts = F.ceil(F.col("documents") / DOCUMENTS_PER_BUCKET)
-    bucket = F.floor((1 - F.exp(-F.col("mix_key"))) * parts)
-    placed = _with_source(draws, targets.select("mix_source", "documents", "rest")).select(
+    bucket = F.floor((1 - F.exp(-F.col("mix_key") / F.col("mean_key"))) * parts)
+    placed = _with_source(draws, targets.select("mix_source", "documents", "mean_key", "rest")).select(
         "mix_source", "mix_size", "mix_key", "mix_tie", "rest", bucket.alias("bucket")
     )
     by_bucket = Window.partitionBy("mix_source").orderBy("bucket")
@@ -109,6 +120,7 @@ def source_cuts(draws: DataFrame, weights=WEIGHTS, most_epochs: int = MOST_EPOCH
         .filter("before < rest and rest <= before + words")
         .select("mix_source", "bucket", "before")
     )
+    last = saved(last, "mix_buckets")
     by_key = Window.partitionBy("mix_source").orderBy("mix_key", "mix_tie")
     cuts = (
         _with_source(placed, last, ("bucket",))
@@ -123,9 +135,10 @@ def source_cuts(draws: DataFrame, weights=WEIGHTS, most_epochs: int = MOST_EPOCH
         )
     )
     same = F.col("mix_source").eqNullSafe(F.col("cut_source"))
-    return targets.join(cuts, same, "left").select(
+    found = targets.join(cuts, same, "left").select(
         "mix_source", "source_size", "target", "epochs", "cut", "cut_words"
     )
+    return saved(found, "mix_cuts")
 
 
 def with_taken(draws: DataFrame, cuts: DataFrame) -> DataFrame:
@@ -149,18 +162,21 @@ def mixed_documents(
 
     Returns the columns of ``docs``. Documents without words are in no mix, and no documents give none.
     """
-    columns = docs.columns
-    draws = with_draws(docs, doc_id, text, source)
-    cuts = source_cuts(draws.select("mix_source", "mix_size", "mix_key", "mix_tie"), weights, most_epochs)
+    # The document travels as one column, so that no name in it clashes with those of the mix.
+    whole = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("mix_row"))
+    field = {name: f"mix_row.`{name}`" for name in (doc_id, text, source)}
+    draws = with_draws(whole, field[doc_id], field[text], field[source])
+    order = draws.select("mix_source", "mix_size", "mix_key", "mix_tie")
+    cuts = source_cuts(saved(order, "mix_draws"), weights, most_epochs)
     taken = with_taken(draws, cuts).filter("taken > 0")
     copies = F.ceil(F.col("taken") / F.col("mix_size"))
     words = F.least(F.col("mix_size"), F.col("taken") - F.col("mix_copy") * F.col("mix_size"))
     # Splitting off the first words leaves the rest, with its spaces, as the last part.
-    trimmed = F.ltrim(F.col(text), F.lit(" \t\n\x0b\f\r"))
+    trimmed = F.ltrim(F.col(field[text]), F.lit(" \t\n\x0b\f\r"))
     rest = F.element_at(F.split(trimmed, BETWEEN_WORDS, (words + 1).cast("int")), -1)
     short = F.left(trimmed, F.length(trimmed) - F.length(rest))
+    own = F.when(words < F.col("mix_size"), short).otherwise(F.col(field[text]))
     return (
         taken.withColumn("mix_copy", F.explode(F.sequence(F.lit(0), (copies - 1).cast("int"))))
-        .withColumn(text, F.when(words < F.col("mix_size"), short).otherwise(F.col(text)))
-        .select(*columns)
+        .select(*[own.alias(c) if c == text else F.col(f"mix_row.`{c}`") for c in docs.columns])
     )
