@@ -156,10 +156,14 @@ def _count(letters: Letters, weights: np.ndarray, order: int) -> list[tuple[np.n
 
 
 def fit_languages(texts: list[str], labels: list[str], order: int = ORDER) -> LanguageModel:
-    """Fit a model for each distinct label, and what cross-entropy its texts usually have."""
+    """Fit a model for each distinct label, and what cross-entropy its texts usually have.
+
+    Without labelled texts, or without letters in them, the model knows no language.
+    """
     languages = sorted(set(labels))
+    unknown = LanguageModel([], [], np.zeros(0), np.zeros(0))
     if not languages:
-        raise ValueError("no labelled texts to learn languages from")
+        return unknown
     counted = []
     for language in languages:
         own = pa.array([t for t, l in zip(texts, labels) if l == language], pa.large_string())
@@ -173,7 +177,7 @@ def fit_languages(texts: list[str], labels: list[str], order: int = ORDER) -> La
         grams = np.unique(np.concatenate([c[n][0] for c in counted]))
         contexts = np.unique(np.concatenate([c[n][1] for c in counted]))
         if not len(grams):
-            raise ValueError("no letters in the labelled texts")
+            return unknown
         seen = np.zeros((len(grams), len(languages)), np.float32)
         passed_on = np.ones((len(contexts), len(languages)), np.float32)
         for i, c in enumerate(counted):
@@ -195,9 +199,11 @@ def fit_languages(texts: list[str], labels: list[str], order: int = ORDER) -> La
         own = entropies[(which == i) & (sizes > 0), i]
         foreign = entropies[(which != i) & (sizes > 0), i]
         usual = np.median(own) if len(own) else 0.0
-        # An unknown language looks at best like the nearest of the known ones, so the limit lies
-        # half way there. A single language has no such measure; it gets twice its usual value.
-        model.limits[i] = (usual + max(np.quantile(foreign, 0.05), usual)) / 2 if len(foreign) else 2 * usual
+        # An unknown language looks at best like the nearest of the known ones. The limit lies half way there
+        # from the language's own least typical texts. A single language gets twice its usual value.
+        least_typical = np.quantile(own, 0.995) if len(own) else usual
+        nearest = np.quantile(foreign, 0.05) if len(foreign) else 2 * usual
+        model.limits[i] = (least_typical + max(nearest, least_typical)) / 2 if len(foreign) else nearest
         if len(own):
             apart = np.abs(own - usual) * np.sqrt(sizes[(which == i) & (sizes > 0)])
             model.spread[i] = 1.4826 * np.median(apart)
@@ -208,10 +214,15 @@ def identify_language(spark: SparkSession, model: LanguageModel, text: Column |
     """A struct for each text: ``lang``, ``score``, ``cross_entropy`` and ``accepted``.
 
     ``score`` is the language's share of the likelihood, flattened to that of 20 characters. A text is
-    not accepted if its cross-entropy is nearer to that of a foreign language than to the usual one, with
-    some allowance for short texts. A text without letters, or null, is ``und`` with score 0, and is accepted only
-    if it is null or blank: there is nothing in it to reject.
+    not accepted if its cross-entropy is nearer to that of a foreign language than to that of the language's own
+    texts, with some allowance for short texts. A text without letters, or null, is ``und`` with score 0, and is accepted only
+    if it is null or blank: there is nothing in it to reject. A model that knows no language accepts every
+    text as ``und``.
     """
+    if not model.languages:
+        nothing = F.lit(0.0)
+        return F.struct(F.lit(UNDETERMINED).alias("lang"), nothing.alias("score"),
+                        nothing.alias("cross_entropy"), F.lit(True).alias("accepted"))
     shared = spark.sparkContext.broadcast(model)
     kind = "struct<lang: string, score: double, cross_entropy: double, accepted: boolean>"
 

@@ -96,10 +96,10 @@ class QualityModel:
 
 
 def fit_quality(texts: list[str], labels: list[int], seed: int = 7) -> QualityModel:
-    """Learn from texts labelled 0 or 1; with one label only, every text scores alike."""
+    """Learn from texts labelled 0 or 1; with one label only, or without texts, every text scores alike."""
     target = np.array(labels, float)
     if not len(target):
-        raise ValueError("no labelled texts to learn quality from")
+        return QualityModel(np.zeros(BUCKETS + 1), 0.0)
     share = np.clip(target.mean(), 0.01, 0.99)
     random = np.random.default_rng(seed)
     vectors = random.uniform(-1, 1, (BUCKETS + 1, DIMENSIONS)).astype(np.float32) / DIMENSIONS

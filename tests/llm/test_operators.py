@@ -135,13 +135,16 @@ def test_removing_documents_undoes_adding_them(spark):
         "Same line\nown 1", " same LINE \nown 2", "own 3"}
 
 
-def test_packed_pieces_hold_the_tokenizers_ids(spark):
+@pytest.mark.parametrize("ordinary", [False, True])
+def test_packed_pieces_hold_the_tokenizers_ids(spark, ordinary):
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
-    texts = [*ODD, *prose(3, 40, 900), "it's  \n\n we'll  go \t now", "naïve — dash … <|endoftext|>"]
-    found = pack(token_pieces(table(spark, texts), default_vocabulary())).toPandas()
+    tokenizer.encode_special_tokens = ordinary
+    texts = [*ODD, *prose(3, 40, 900), "it's  \n\n we'll  go \t now", "naïve — dash … <|endoftext|>",
+             "<|endoftext|>", "a  <|endoftext|>  b <|endoftext|><|endoftext|>\n c <|endoftext"]
+    special = {"special_tokens": None} if ordinary else {}
+    found = pack(token_pieces(table(spark, texts), default_vocabulary(), **special)).toPandas()
     for i, own in found.groupby("doc_id"):
         ids = np.array(tokenizer.encode(texts[i] or "", add_special_tokens=False).ids + [0], "<u4")
         assert own["length"].sum() == len(ids)
