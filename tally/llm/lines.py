@@ -17,14 +17,14 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from tally.llm.storage import saved
 from tally.llm.text_arrays import Block, blocks, mix, span_hashes, words
 
 MIN_DOCUMENTS = 10
 KEYS_PER_SHARD = 50_000
-MOST_FILTER_BYTES = 64 << 20
+FILTER_COPIES = 8
 _SLOTS = 4
 _MOST_MOVES = 500
 
@@ -129,8 +129,8 @@ def lines(block: Block) -> Lines:
     return Lines(starts, ends, keys, bounds)
 
 
-def _line_keys(docs: DataFrame, text: str) -> DataFrame:
-    """``key`` of each distinct line of each document, blank ones left out."""
+def _line_keys(docs: DataFrame, text: str, row: Column | None = None) -> DataFrame:
+    """``row, key`` of each distinct line of each document, blank ones left out."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -141,10 +141,12 @@ def _line_keys(docs: DataFrame, text: str) -> DataFrame:
                 keys, text_of = found.keys[order], text_of[order]
                 new = np.ones(len(keys), bool)
                 new[1:] = (keys[1:] != keys[:-1]) | (text_of[1:] != text_of[:-1])
-                keys = keys[new & (keys != 0)].view(np.int64)
-                yield pa.RecordBatch.from_arrays([pa.array(keys)], ["key"])
+                new &= keys != 0
+                rows = batch["row"].take(pa.array(text_of[new] + block.first))
+                yield pa.RecordBatch.from_arrays([rows, pa.array(keys[new].view(np.int64))], ["row", "key"])
 
-    return docs.select(F.col(text).alias("text")).mapInArrow(run, "key long")
+    row = (F.lit(0) if row is None else row).cast("long").alias("row")
+    return docs.select(row, F.col(text).alias("text")).mapInArrow(run, "row long, key long")
 
 
 @dataclass
@@ -236,51 +238,56 @@ def line_index(docs: DataFrame, text: str = "text", min_documents: int = MIN_DOC
     return empty.add(docs, text)
 
 
-def _suspects(docs: DataFrame, index: LineIndex, text: str) -> DataFrame:
-    """``text_hash, key`` of the lines that the filters hold to be frequent.
+def _suspects(keys: DataFrame, index: LineIndex) -> DataFrame:
+    """The ``row, key`` that the filters hold to be frequent.
 
-    The filters go to every task if they are within ``MOST_FILTER_BYTES``; else all lines are suspects.
+    Every line goes to the filter of its shard. Each filter has several copies, so that a line which very many
+    documents share is spread over them.
     """
-    index_shards = index.shards
-    size = index.filters.agg(F.sum(F.octet_length("filter"))).first()[0] or 0
-    held = None
-    if size <= MOST_FILTER_BYTES:
-        held = docs.sparkSession.sparkContext.broadcast(
-            {r["shard"]: bytes(r["filter"]) for r in index.filters.collect()}
-        )
+    at = [_shard(max(1, index.shards)), F.pmod("row", F.lit(FILTER_COPIES)).cast("int").alias("copy")]
+    copies = F.explode(F.sequence(F.lit(0), F.lit(FILTER_COPIES - 1))).alias("copy")
+    rows = keys.select(*at, "row", "key", F.lit(None).cast("binary").alias("filter")).unionByName(
+        index.filters.select("shard", copies, "filter"), allowMissingColumns=True
+    )
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        filters = {k: CuckooFilter.from_bytes(v) for k, v in held.value.items()} if held else None
+        """Rows come by shard and copy, the filter first."""
+        shard, own = -1, None
         for batch in batches:
-            for block in blocks(batch["text"]):
-                found = lines(block)
-                row = np.repeat(np.arange(len(block)), np.diff(found.bounds)) + block.first
-                full = found.keys != 0
-                if filters is not None:
-                    shard = found.keys.view(np.int64) % max(1, index_shards)
-                    for k in np.unique(shard[full]):
-                        own = np.flatnonzero(full & (shard == k))
-                        full[own] = k in filters and filters[k].contains(found.keys[own])
-                keys = pa.array(found.keys[full].view(np.int64))
-                yield pa.RecordBatch.from_arrays(
-                    [batch["text_hash"].take(pa.array(row[full])), keys], ["text_hash", "key"]
-                )
-
-    rows = docs.select(F.xxhash64(text).alias("text_hash"), F.col(text).alias("text"))
-    return rows.mapInArrow(run, "text_hash long, key long").distinct()
-
-
-def drop_frequent_lines(docs: DataFrame, index: LineIndex, text: str = "text") -> DataFrame:
+            of = np.asarray(batch["shard"])
+            keys = np.asarray(batch["key"].fill_null(0))
+            filters = np.flatnonzero(np.asarray(batch["filter"].is_valid()))
+            found = np.zeros(len(batch), bool)
+            for lo, hi in zip([0, *filters], [*filters, len(batch)]):
+                if lo < hi and batch["filter"][lo].is_valid:
+                    shard, own = of[lo], CuckooFilter.from_bytes(batch["filter"][lo].as_py())
+                    lo += 1
+                # A shard without frequent lines has no filter.
+                held = lo + np.flatnonzero(of[lo:hi] == shard)
+                found[held] = own.contains(keys[held]) if len(held) else False
+            yield batch.select(["row", "key"]).filter(pa.array(found))
+
+    return (
+        rows.repartition("shard", "copy")
+        .sortWithinPartitions("shard", "copy", F.col("filter").isNull())
+        .mapInArrow(run, "row long, key long")
+    )
+
+
+def drop_frequent_lines(
+    docs: DataFrame, index: LineIndex, text: str = "text", doc_id: str = "doc_id"
+) -> DataFrame:
     """Remove every line whose key the index counts in enough documents; the others stay, in order.
 
     All columns of ``docs`` are returned with the new text, and ``n_lines`` and ``n_dropped``: the lines
     before, and those removed. A null or empty text is one empty line, which stays: null stays null. Blank
-    lines are never removed.
+    lines are never removed. Repeated rows are cleaned alike.
     """
+    row = F.xxhash64(text, doc_id)  # copies of a text are dealt out by their ids
     found = (
-        _suspects(docs, index, text)
+        _suspects(_line_keys(docs, text, row), index)
         .join(index.frequent(), "key")
-        .groupBy("text_hash")
+        .groupBy("row")
         .agg(F.collect_set("key").alias("frequent"))
     )
 
@@ -304,8 +311,8 @@ def drop_frequent_lines(docs: DataFrame, index: LineIndex, text: str = "text") -
         )
 
     columns = [c for c in docs.columns if c not in ("n_lines", "n_dropped")]
-    hashed = docs.select(*columns, F.xxhash64(text).alias("__text_hash"))
-    joined = hashed.join(found, hashed["__text_hash"] == found["text_hash"], "left")
+    hashed = docs.select(*columns, row.alias("__row"))
+    joined = hashed.join(found, hashed["__row"] == found["row"], "left")
     cleaned = joined.select(
         *[hashed[c] for c in columns], clean(hashed[text], found["frequent"]).alias("__clean")
     )

@@ -17,7 +17,8 @@ BETWEEN_WORDS = r"[\x20\x09-\x0D]+"
 DECORATION = "#$%&*+/<=>@\\^_`{|}~0123456789"
 WEIGHTS = (5, 2, 1)
 MOST_EPOCHS = 3
-DOCUMENTS_PER_BUCKET = 5000
+DOCUMENTS_PER_RANGE = 5000
+PARTS_PER_RANGE = 1000
 SOURCES_TO_BROADCAST = 100_000
 
 
@@ -32,24 +33,29 @@ def quality_weight(text: str) -> Column:
     return F.greatest(F.lit(0.1), F.coalesce(plain * plain, F.lit(0.1)))
 
 
-def with_draws(docs: DataFrame, doc_id: str, text: str, source: str, seed: int = 0) -> DataFrame:
+def with_draws(
+    docs: DataFrame, doc_id: str, text: str, source: str, seed: int = 0, quality: Column | None = None
+) -> DataFrame:
     """Add ``mix_source``, ``mix_size`` and the sampling order ``mix_key, mix_tie`` to documents.
 
-    The draw depends on the id and the seed only, so another run selects the same documents.
+    Documents of twice the ``quality`` are twice as likely to be drawn next; without it, :func:`quality_weight`
+    judges the text. Qualities that are null or below 0.001 count as 0.001. The draw depends on the id, the
+    quality and the seed only, so another run selects the same documents.
     """
+    weight = quality_weight(text) if quality is None else F.greatest(F.nanvl(quality.cast("double"), F.lit(0.0)), F.lit(1e-3))
     bits = F.shiftrightunsigned(F.xxhash64(F.col(doc_id), F.lit(seed)), 11)
     uniform = (bits + F.lit(0.5)) * F.lit(2.0**-53)
     return docs.withColumns(
         {
             "mix_source": F.col(source),
             "mix_size": word_number(text),
-            "mix_key": -F.log(uniform) / quality_weight(text),
+            "mix_key": -F.log(uniform) / weight,
             "mix_tie": F.xxhash64(doc_id, text),
         }
     )
 
 
-def _with_source(rows: DataFrame, per_source: DataFrame, more: tuple[str, ...] = ()) -> DataFrame:
+def _with_source(rows: DataFrame, per_source: DataFrame) -> DataFrame:
     """Join a table with one row for each source, null being a source too.
 
     The rows stay where they are, so a source that holds many of them is no burden. Only with more sources
@@ -57,11 +63,8 @@ def _with_source(rows: DataFrame, per_source: DataFrame, more: tuple[str, ...] =
     """
     if per_source.count() <= SOURCES_TO_BROADCAST:
         per_source = F.broadcast(per_source)
-    other = per_source.withColumnsRenamed({c: f"own_{c}" for c in ("mix_source", *more)})
-    same = rows["mix_source"].eqNullSafe(other["own_mix_source"])
-    for c in more:
-        same &= rows[c] == other[f"own_{c}"]
-    return rows.join(other, same).drop("own_mix_source", *[f"own_{c}" for c in more])
+    other = per_source.withColumnRenamed("mix_source", "own_source")
+    return rows.join(other, rows["mix_source"].eqNullSafe(other["own_source"])).drop("own_source")
 
 
 def source_targets(sizes: DataFrame, weights=WEIGHTS, most_epochs: int = MOST_EPOCHS) -> DataFrame:
@@ -91,6 +94,36 @@ def source_targets(sizes: DataFrame, weights=WEIGHTS, most_epochs: int = MOST_EP
     )
 
 
+def _in_ranges(draws: DataFrame, ranges: DataFrame) -> DataFrame:
+    """The draws whose key lies in their source's range, with the range's columns."""
+    order = draws.select("mix_source", "mix_size", "mix_key", "mix_tie")
+    return _with_source(order, ranges).filter("mix_key between low and high")
+
+
+def _cut_ranges(draws: DataFrame, targets: DataFrame) -> DataFrame:
+    """For each source that is not taken whole, a short range of keys in which its selection ends.
+
+    ``before`` counts the words of smaller keys. A range is cut into parts, and the part where the selection ends
+    is cut again, until few documents are left. So no task sorts a source, however its keys are spread.
+    """
+    found = targets.filter("rest > 0").select(
+        "mix_source", "rest", F.lit(0).cast("long").alias("before"), "low", "high", "documents"
+    )
+    by_part = Window.partitionBy("mix_source").orderBy("part")
+    place = (F.col("mix_key") - F.col("low")) / F.nullif(F.col("high") - F.col("low"), F.lit(0.0))
+    part = F.coalesce(F.floor(place * PARTS_PER_RANGE), F.lit(0))
+    while not found.filter((F.col("documents") > DOCUMENTS_PER_RANGE) & (F.col("low") < F.col("high"))).isEmpty():
+        parts = (
+            _in_ranges(draws, found).groupBy("mix_source", "rest", "before", part.alias("part"))
+            .agg(F.sum("mix_size").alias("words"), F.min("mix_key").alias("low"), F.max("mix_key").alias("high"),
+                 F.count("*").alias("documents"))
+            .withColumn("before", F.col("before") + F.sum("words").over(by_part) - F.col("words"))
+            .filter("before < rest and rest <= before + words")
+        )
+        found = saved(parts.select(*found.columns), "mix_ranges")
+    return found
+
+
 def source_cuts(draws: DataFrame, weights=WEIGHTS, most_epochs: int = MOST_EPOCHS) -> DataFrame:
     """For each source: size, target, whole epochs, and where in the sampling order its selection ends.
 
@@ -99,7 +132,7 @@ def source_cuts(draws: DataFrame, weights=WEIGHTS, most_epochs: int = MOST_EPOCH
     """
     sizes = draws.groupBy("mix_source").agg(
         F.sum("mix_size").alias("source_size"), F.count("*").alias("documents"),
-        F.avg("mix_key").alias("mean_key"),
+        F.min("mix_key").alias("low"), F.max("mix_key").alias("high"),
     )
     targets = source_targets(sizes, weights, most_epochs)
     epochs = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size") + 1e-12))
@@ -107,23 +140,9 @@ def source_cuts(draws: DataFrame, weights=WEIGHTS, most_epochs: int = MOST_EPOCH
     targets = targets.withColumn("epochs", F.coalesce(epochs, F.lit(0))).withColumn("rest", rest)
     targets = saved(targets, "mix_targets")
 
-    # Buckets of the keys, whose distribution is close to exponential, hold about as many documents each.
-    parts = F.ceil(F.col("documents") / DOCUMENTS_PER_BUCKET)
-    bucket = F.floor((1 - F.exp(-F.col("mix_key") / F.col("mean_key"))) * parts)
-    placed = _with_source(draws, targets.select("mix_source", "documents", "mean_key", "rest")).select(
-        "mix_source", "mix_size", "mix_key", "mix_tie", "rest", bucket.alias("bucket")
-    )
-    by_bucket = Window.partitionBy("mix_source").orderBy("bucket")
-    last = (
-        placed.groupBy("mix_source", "bucket", "rest").agg(F.sum("mix_size").alias("words"))
-        .withColumn("before", F.sum("words").over(by_bucket) - F.col("words"))
-        .filter("before < rest and rest <= before + words")
-        .select("mix_source", "bucket", "before")
-    )
-    last = saved(last, "mix_buckets")
     by_key = Window.partitionBy("mix_source").orderBy("mix_key", "mix_tie")
     cuts = (
-        _with_source(placed, last, ("bucket",))
+        _in_ranges(draws, _cut_ranges(draws, targets))
         .groupBy("mix_source", "mix_key", "mix_tie", "rest", "before")
         .agg(F.sum("mix_size").alias("words"), F.count("*").alias("rows"))
         .withColumn("before", F.col("before") + F.sum("words").over(by_key) - F.col("words"))
@@ -156,16 +175,18 @@ def with_taken(draws: DataFrame, cuts: DataFrame) -> DataFrame:
 
 def mixed_documents(
     docs: DataFrame, doc_id: str = "doc_id", text: str = "text", source: str = "source",
-    weights=WEIGHTS, most_epochs: int = MOST_EPOCHS,
+    weights=WEIGHTS, most_epochs: int = MOST_EPOCHS, quality: str | None = None,
 ) -> DataFrame:
     """The mix itself: each document as often as it is taken, the last one of a source cut short.
 
-    Returns the columns of ``docs``. Documents without words are in no mix, and no documents give none.
+    ``quality`` names a column by which documents are preferred (see :func:`with_draws`). Returns the columns of
+    ``docs``. Documents without words are in no mix, and no documents give none.
     """
     # The document travels as one column, so that no name in it clashes with those of the mix.
     whole = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("mix_row"))
     field = {name: f"mix_row.`{name}`" for name in (doc_id, text, source)}
-    draws = with_draws(whole, field[doc_id], field[text], field[source])
+    preferred = F.col(f"mix_row.`{quality}`") if quality else None
+    draws = with_draws(whole, field[doc_id], field[text], field[source], quality=preferred)
     order = draws.select("mix_source", "mix_size", "mix_key", "mix_tie")
     cuts = source_cuts(saved(order, "mix_draws"), weights, most_epochs)
     taken = with_taken(draws, cuts).filter("taken > 0")

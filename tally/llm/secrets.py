@@ -11,6 +11,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, functions as F
 
+from tally.llm.storage import saved
 from tally.llm.trigrams import ANY, trigram_query
 
 
@@ -43,16 +44,54 @@ MORE_RULES = (
 RULES = BASE_RULES + MORE_RULES
 
 
-def trigram_postings(docs: DataFrame, rules=RULES, text: str = "text") -> DataFrame:
-    """``trigram, text_hash``: the texts in which each trigram that a rule needs occurs, case folded."""
-    wanted = sorted({t for r in rules for need in trigram_query(r.pattern) for t in need})
-    lower = docs.select(F.xxhash64(text).alias("text_hash"), F.lower(text).alias("lower"))
-    held = F.filter(F.array(*map(F.lit, wanted)), lambda t: F.contains(F.col("lower"), t))
-    return lower.select("text_hash", F.explode(held).alias("trigram"))
+def _wanted(rules) -> frozenset[str]:
+    return frozenset(t for r in rules for need in trigram_query(r.pattern) for t in need)
 
 
-def candidates(postings: DataFrame, rules=RULES) -> DataFrame:
-    """``text_hash, kinds``: the rules that may match each text, by intersection of the postings."""
+def _row(text: str, doc_id: str) -> Column:
+    return F.xxhash64(text, doc_id)  # copies of a text are dealt out by their ids
+
+
+@dataclass(frozen=True)
+class TrigramIndex:
+    """``postings`` are ``row, trigram``: the texts in which each of the ``trigrams`` occurs, case folded.
+
+    The postings are stored, so more rules can query them. Only trigrams that no earlier rule needed are looked
+    for in the texts.
+    """
+
+    postings: DataFrame
+    trigrams: frozenset[str]
+
+    @classmethod
+    def of(cls, docs: DataFrame, trigrams: frozenset[str], text: str = "text", doc_id: str = "doc_id") -> TrigramIndex:
+        lower = docs.select(_row(text, doc_id).alias("row"), F.lower(text).alias("lower"))
+        held = F.filter(
+            F.array(*map(F.lit, sorted(trigrams))).cast("array<string>"), lambda t: F.contains(F.col("lower"), t)
+        )
+        return cls(saved(lower.select("row", F.explode(held).alias("trigram")), "trigrams"), trigrams)
+
+    def for_rules(self, docs: DataFrame, rules, text: str = "text", doc_id: str = "doc_id") -> TrigramIndex:
+        """The index with all trigrams that these rules need, of the documents it was made of."""
+        missing = _wanted(rules) - self.trigrams
+        if not missing:
+            return self
+        more = TrigramIndex.of(docs, missing, text, doc_id)
+        return TrigramIndex(self.postings.unionByName(more.postings), self.trigrams | missing)
+
+    def with_documents(self, docs: DataFrame, text: str = "text", doc_id: str = "doc_id") -> TrigramIndex:
+        """The index with more documents in it."""
+        more = TrigramIndex.of(docs, self.trigrams, text, doc_id)
+        return TrigramIndex(self.postings.unionByName(more.postings), self.trigrams)
+
+
+def trigram_index(docs: DataFrame, rules=RULES, text: str = "text", doc_id: str = "doc_id") -> TrigramIndex:
+    """An index of the documents for these rules."""
+    return TrigramIndex.of(docs, _wanted(rules), text, doc_id)
+
+
+def candidates(index: TrigramIndex, rules=RULES) -> DataFrame:
+    """``row, kinds``: the rules that may match each text, by intersection of the postings."""
 
     def holds(rule: Rule) -> Column:
         enough = F.lit(False)
@@ -61,10 +100,10 @@ def candidates(postings: DataFrame, rules=RULES) -> DataFrame:
         return enough
 
     indexed = [r for r in rules if trigram_query(r.pattern) != ANY]
-    kinds = F.array_compact(F.array(*[F.when(holds(r), F.lit(r.kind)) for r in indexed]))
+    kinds = F.array_compact(F.array(*[F.when(holds(r), F.lit(r.kind)) for r in indexed]).cast("array<string>"))
     return (
-        postings.groupBy("text_hash").agg(F.collect_set("trigram").alias("held"))
-        .select("text_hash", kinds.alias("kinds"))
+        index.postings.groupBy("row").agg(F.collect_set("trigram").alias("held"))
+        .select("row", kinds.alias("kinds"))
         .filter(F.size("kinds") > 0)
     )
 
@@ -96,15 +135,16 @@ def _spans(text: Column, rule: Rule, order: int) -> Column:
     return F.aggregate(steps, start, step, lambda done: done["found"])
 
 
-def find_secrets(docs: DataFrame, rules=RULES, text: str = "text") -> DataFrame:
+def find_secrets(
+    docs: DataFrame, rules=RULES, text: str = "text", doc_id: str = "doc_id", index: TrigramIndex | None = None
+) -> DataFrame:
     """Add ``secrets`` to documents: the spans of all rules, by start and then in the rules' order.
 
-    A span has ``start``, ``order`` (of its rule), ``end`` and ``kind``. A null or empty text has none. Copies
-    of a text share their postings.
+    A span has ``start``, ``order`` (of its rule), ``end`` and ``kind``. A null or empty text has none. An
+    ``index`` of these documents saves looking for trigrams that it knows already.
     """
-    likely = candidates(trigram_postings(docs, rules, text), rules).withColumnsRenamed(
-        {"text_hash": "__hash", "kinds": "__kinds"}
-    )
+    index = index.for_rules(docs, rules, text, doc_id) if index else trigram_index(docs, rules, text, doc_id)
+    likely = candidates(index, rules).withColumnsRenamed({"row": "__row", "kinds": "__kinds"})
     none = F.array().cast("array<struct<start: int, order: int, end: int, kind: string>>")
     found = []
     for order, rule in enumerate(rules):
@@ -113,7 +153,7 @@ def find_secrets(docs: DataFrame, rules=RULES, text: str = "text") -> DataFrame:
             may = F.array_contains("__kinds", rule.kind) & may
         found.append(F.when(may, _spans(F.col(text), rule, order)).otherwise(none))
     columns = [docs[c] for c in docs.columns if c != "secrets"]
-    return docs.join(likely, F.xxhash64(docs[text]) == likely["__hash"], "left").select(
+    return docs.join(likely, F.xxhash64(docs[text], docs[doc_id]) == likely["__row"], "left").select(
         *columns, F.array_sort(F.concat(*found)).alias("secrets")
     )
 
