@@ -10,7 +10,8 @@ Work is kept in proportion to the input. Equal sets are one node. In each bucket
 compared with the bucket's smallest and largest only. Once the linked ones are joined to components,
 only pairs from different components of a bucket are left, and those are compared too, so no link
 between candidates is lost. Most of them share just a passage; the registers' parities, which fit in a few
-longs, rule these out inside the join.
+longs, rule these out inside the join. Where very many texts share a passage, their pairs would still be too many.
+Such texts are only paired if they share one of their rarest shingles, which all similar texts do.
 """
 
 from __future__ import annotations
@@ -38,6 +39,7 @@ TOP_REGISTER = (1 << 16) - 2
 MARGIN_ERRORS = 5.0
 _ELEMENTS_AT_ONCE = 512
 PAGE_SETS = 256
+CROWD = 200  # a bucket with more nodes outside its largest component is not joined with itself
 # Longs that hold the lowest bits of the registers. Unequal registers still agree on it half the time.
 _PARITY_LONGS = BANDS * BAND_REGISTERS // 64
 
@@ -295,6 +297,48 @@ def _linked_to_pages(rows: DataFrame, similarity: float) -> DataFrame:
     )
 
 
+def _sharing_rare_shingles(nodes: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """Pairs ``x, y`` of ``node, label, size`` with different labels that may be similar, none of which is missed.
+
+    In any order of all shingles, two similar sets share one among their first ones: the larger set among the share
+    ``1 - s`` of it, the smaller one among the share ``(1 - s) / (1 + s)``. With the rarest first, texts that
+    have only a common passage in common seldom do. ``sets`` holds the ``elements`` of each node.
+    """
+
+    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for lo in range(0, len(batch), PAGE_SETS):
+                part = batch.slice(lo, PAGE_SETS)
+                own = [np.frombuffer(x.as_py(), np.int64) for x in part["elements"]]
+                of = pa.array(np.repeat(np.arange(len(own)), [len(x) for x in own]))
+                yield pa.RecordBatch.from_arrays(
+                    [part["node"].take(of), pa.array(np.concatenate(own))], ["node", "element"]
+                )
+
+    postings = saved(sets.select("node", "elements").mapInArrow(spread, "node binary, element long"), "shingles")
+    often = postings.groupBy("element").agg(F.count("*").alias("times")).filter("times > 1")
+    shared = postings.join(often, "element").groupBy("node").agg(
+        F.sort_array(F.collect_list(F.struct("times", "element"))).alias("shared")
+    )
+    # Shingles that only one text has come before these.
+    ranked = (
+        nodes.join(shared, "node")
+        .select("node", "label", "size", F.size("shared").alias("n"), F.posexplode("shared").alias("at", "own"))
+        .select("node", "label", "size", "own.element", (F.col("size") - F.col("n") + F.col("at")).alias("rank"))
+    )
+    least = similarity - 1e-9
+    first = lambda share: F.col("rank") <= F.floor(F.col("size") * F.lit(share))
+    ranked = saved(ranked.filter(first(1 - least)), "rare-shingles")
+    larger = ranked.select("element", F.col("node").alias("x"), F.col("label").alias("label_x"), F.col("size").alias("size_x"))
+    smaller = ranked.filter(first((1 - least) / (1 + least))).withColumnRenamed("node", "y")
+    return (
+        larger.join(smaller, "element")
+        .filter("label != label_x and (size < size_x or size = size_x and y < x)")
+        .filter(_similar_sizes(F.col("size"), F.col("size_x"), similarity))
+        .select("x", "y")
+    )
+
+
 def near_duplicates(
     docs: DataFrame,
     doc_id: str = "doc_id",
@@ -353,9 +397,10 @@ def near_duplicates(
     main = (
         placed.groupBy("bucket", "label").count()
         .groupBy("bucket")
-        .agg(F.max_by("label", F.struct("count", "label")).alias("main"), F.count("*").alias("n"))
+        .agg(F.max_by("label", F.struct("count", "label")).alias("main"), F.count("*").alias("n"),
+             (F.sum("count") - F.max("count") > CROWD).alias("crowded"))
         .filter("n > 1")
-        .select("bucket", "main")
+        .select("bucket", "main", "crowded")
     )
     members = labels.groupBy("label").count().filter(F.col("count") > PAGE_SETS)
     members = members.select(F.col("label").alias("main"), F.ceil(F.col("count") / PAGE_SETS).alias("pages"))
@@ -363,17 +408,29 @@ def near_duplicates(
         placed.join(main, "bucket").join(_with_parities(nodes), "node").join(members, "main", "left"),
         "mixed",
     )
-    left = mixed.filter("label != main").select(
+    pairable = mixed.filter("label != main or pages is null")
+    left = mixed.filter("label != main and not crowded").select(
         "bucket", F.col("node").alias("x"), F.col("label").alias("label_x"), F.col("size").alias("size_x"),
         *[F.col(f"p{i}").alias(f"q{i}") for i in range(_PARITY_LONGS)],
     )
-    right = mixed.filter("label != main or pages is null").withColumnRenamed("node", "y")
+    right = pairable.filter("not crowded").withColumnRenamed("node", "y")
     crossing = (
         left.join(right, "bucket")
         .filter("label != label_x and (label = main or x < y)")
         .filter(_similar_sizes(F.col("size"), F.col("size_x"), similarity))
         .filter(_may_be_similar(similarity))
-        .select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"))
+        .select("x", "y")
+    )
+    crowd = saved(pairable.filter("crowded").select("node", "label", "size").distinct(), "crowd")
+    sets_of = lambda own: _full_sets(
+        nodes.join(own.select("node").distinct(), "node").select(F.col("id").alias("needed")),
+        docs, doc_id, text, shingle_words,
+    )
+    if not crowd.isEmpty():
+        sets = sets_of(crowd).join(crowd, "node", "left_semi")
+        crossing = crossing.unionByName(_sharing_rare_shingles(crowd, sets, similarity))
+    crossing = (
+        crossing.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"))
         .distinct()
         .join(stars, ["a", "b"], "left_anti")
     )
@@ -392,11 +449,9 @@ def near_duplicates(
             "node",
         )
     )
-    ids = nodes.join(dealt.select("node").distinct(), "node").select(F.col("id").alias("needed"))
-    elements = _full_sets(ids, docs, doc_id, text, shingle_words)
     paged = saved(
         _linked_to_pages(
-            dealt.join(elements, "node").select("label", "page", "visits", "node", "elements"), similarity
+            dealt.join(sets_of(dealt), "node").select("label", "page", "visits", "node", "elements"), similarity
         ),
         "page-links",
     )

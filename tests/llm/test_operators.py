@@ -272,9 +272,10 @@ def exact_groups(texts, size, parts):
     return label
 
 
-@pytest.mark.parametrize("page_sets", [256, 4])
-def test_near_duplicates_equal_brute_force(spark, monkeypatch, page_sets):
+@pytest.mark.parametrize("page_sets, crowd", [(256, 200), (4, 200), (256, 0), (4, 1)])
+def test_near_duplicates_equal_brute_force(spark, monkeypatch, page_sets, crowd):
     monkeypatch.setattr(near, "PAGE_SETS", page_sets)
+    monkeypatch.setattr(near, "CROWD", crowd)
     pick, texts = np.random.default_rng(3), prose(10, 12, 80)
     for k in range(90):  # one text with ever more words changed, so that similarities lie around 0.8
         own = texts[k % 3].split()
@@ -286,6 +287,20 @@ def test_near_duplicates_equal_brute_force(spark, monkeypatch, page_sets):
     assert [r["component_id"] for r in sorted(found, key=lambda r: r["doc_id"])] == exact_groups(texts, 2, 80)
 
 
+def test_pairs_of_texts_with_a_common_passage_do_not_multiply(spark):
+    pick = np.random.default_rng(12)
+    own = lambda i, n: {int(x) for x in pick.integers(1 << 40, 1 << 60, n)}
+    passage = own(0, 80)
+    sets = [passage | own(i, 20) for i in range(300)]  # any two are alike to two thirds
+    sets += [sets[i] | own(i, 3) for i in range(10)]
+    rows = [(bytes([i // 256, i % 256]), np.array(sorted(x), np.int64).tobytes(), bytes([i]) * 2 if i < 256 else b"x", len(x))
+            for i, x in enumerate(sets)]
+    df = spark.createDataFrame(rows, "node binary, elements binary, label binary, size long")
+    found = near._sharing_rare_shingles(df.drop("elements"), df, 0.8).distinct().collect()
+    pairs = {tuple(sorted(int.from_bytes(x, "big") for x in r)) for r in found}
+    assert pairs >= {(i, 300 + i) for i in range(10)} and len(pairs) < 50
+
+
 def test_sketches_merge_and_estimate():
     a, b = (np.random.default_rng(i).integers(0, 2**63, 3000).astype(np.uint64) for i in (1, 2))
     x, y = np.concatenate([a, b[:500]]), np.concatenate([a, b[500:1000]])
