@@ -12,6 +12,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
@@ -28,7 +29,7 @@ from tally.llm.secrets import RULES, find_secrets, written_spans
 from tally.llm.text_arrays import blocks, shingles, words
 from tally.llm.token_counts import SPACE, PieceCounter, default_vocabulary as pieces_file, read_vocabulary
 from tally.llm.trigrams import ANY, trigram_query
-from tally.llm.vector_search import top_inner_products
+from tally.llm.vector_search import MTree, _Page, quantised, top_inner_products
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, node string, label string"
 ODD = [None, "", " ", "\n", "a", "A b", "x " * 3000, "y" * 3000, "a\n\nA \n\tb", "été 日本語 ☃   z", "a"]
@@ -212,7 +213,7 @@ def test_search_equals_brute_force(spark):
     rows = [(i, v.tolist()) for i, v in enumerate(vectors)]
     rows += [(400, None), (401, [None] * 8), (402, [float("nan")] * 8), (403, [float("inf")] * 8)]
     df = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
-    found = top_inner_products(df, df.filter("vec_id % 20 = 0"), 7, pivots=8, page_vectors=16).collect()
+    found = top_inner_products(df, df.filter("vec_id % 20 = 0"), 7, fan=4, page_vectors=16).collect()
     whole = np.floor(64 * vectors).astype(int)
     expected = set()
     for q in range(0, 400, 20):
@@ -223,6 +224,28 @@ def test_search_equals_brute_force(spark):
     assert top_inner_products(df.filter("vec_id < 3"), df.filter("vec_id < 3"), 7).count() == 6
 
 
+def test_search_leaves_out_what_stored_distances_exclude(spark):
+    pick = np.random.default_rng(4)
+    vectors = np.repeat(pick.normal(0, 1, (40, 8)), 50, axis=0) + pick.normal(0, 0.01, (2000, 8))
+    vectors /= np.linalg.norm(vectors, axis=1)[:, None]
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    tree = MTree.build(quantised(rows, "vec_id", "embedding", 1024), fan=8, page_vectors=20)
+    assert len(tree.levels) > 2
+    asked = quantised(rows.filter("vec_id % 20 = 0"), "vec_id", "embedding", 1024).withColumnRenamed("vec_id", "id")
+    pages = sum(level.filter("radius < 0").select("node", "page").distinct().count() for level in tree.levels)
+    best = tree.search(asked, 5).groupBy(F.col("query_id").alias("id")).agg(F.min("score").alias("least"))
+    ways = tree.descend(asked.join(best, "id"), 5, nearest=False)
+    assert sum(way.filter("visits").count() for way in ways) < 0.3 * pages * 100
+
+
+def test_pages_compute_no_distance_that_bounds_exclude():
+    vectors = np.array([[x, 0] for x in range(100)])
+    page = _Page(np.arange(100), vectors, np.arange(100.0), np.full(100, -1.0), np.ones(100, int), np.ones(100, int))
+    asks = pd.DataFrame({"id": [-1], "vector": [np.array([3, 0]).tobytes()], "distance": [50.0], "least": [4900]})
+    found = page.visited(asks, 3, False, 99.0, 0.0)
+    assert page.computed < 100 and len(found) <= 3
+
+
 def test_every_match_has_the_trigrams_of_its_rule():
     samples = {
         "assign": ["PassWD = 'abcdef'", "api_key:abcdefg", "apikey=\"123456"], "access": ["AKIA" + "A1" * 8],
