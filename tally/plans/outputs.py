@@ -7,6 +7,7 @@ reads back what it wrote.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -190,12 +191,13 @@ def daily_counts(log: DataFrame) -> DataFrame:
     return once.groupBy("day", "grp", "item").agg(F.count(F.lit(1)).alias("cnt"))
 
 
-def group_counts_upsert(spark: SparkSession, data_dir: str,
-                        table_dir: str | None = None) -> DataFrame:
+def group_counts_upsert(spark: SparkSession, data_dir: str, table_dir: str | None = None,
+                        last_complete: dt.date | None = None) -> DataFrame:
     """Merge each arrival day's (grp, item) counts into a running totals table.
 
-    See :mod:`tally.plans.upsert` for the table layout and restart rules.
+    While a day's records still arrive, name the day before it as ``last_complete``. See
+    :mod:`tally.plans.upsert` for the table layout, restart rules and late counts.
     """
     path = table_dir or new_output_dir(spark, "group_totals")
     log = read_table(spark, data_dir, "access_log", ACCESS_LOG_SCHEMA)
-    return merge_daily_counts(spark, daily_counts(log), path)
+    return merge_daily_counts(spark, daily_counts(log), path, last_complete)

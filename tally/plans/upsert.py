@@ -14,6 +14,7 @@ were left by a stopped run and are ignored; the next run stages those days again
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -51,21 +52,45 @@ def _totals(spark: SparkSession, log: list) -> DataFrame:
         if newest else spark.createDataFrame([], TOTALS_SCHEMA)
     )
     later = [r for r in log if not r["is_base"] and (newest is None or r["seq"] > newest["seq"])]
+    return merge_counts(base, _merged_counts(spark, later))
+
+
+def _merged_counts(spark: SparkSession, days: list) -> DataFrame:
+    """The counts of merged days, given their records."""
     counts = spark.createDataFrame([], COUNTS_SCHEMA)
-    for folder in sorted({r["path"] for r in later}):
-        days = [r["day"] for r in later if r["path"] == folder]
+    for folder in sorted({r["path"] for r in days}):
         # The days are partitions of the folder, so only theirs are read.
         staged = spark.read.schema(COUNTS_SCHEMA).parquet(folder)
-        counts = counts.unionByName(staged.where(F.col("day").isin(days)))
-    return merge_counts(base, counts)
+        counts = counts.unionByName(staged.where(F.col("day").isin([r["day"] for r in days if r["path"] == folder])))
+    return counts
+
+
+def late_counts(spark: SparkSession, daily: DataFrame, path: str) -> DataFrame:
+    """``day, grp, item, missing``: counts of merged days that came too late for the totals.
+
+    ``missing`` is what ``daily`` (day, grp, item, cnt) has more than was merged, or fewer if it is negative.
+    """
+    days = [r for r in records(spark, f"{path}/merged", RECORD_SCHEMA) if not r["is_base"]]
+    merged = _merged_counts(spark, days).select("day", "grp", "item", (-F.col("cnt")).alias("cnt"))
+    now = daily.where(F.col("day").isin([r["day"] for r in days])) if days else daily.limit(0)
+    return (
+        now.select("day", "grp", "item", "cnt").unionByName(merged)
+        .groupBy("day", "grp", "item").agg(F.sum("cnt").cast("bigint").alias("missing"))
+        .where("missing != 0")
+    )
 
 
-def merge_daily_counts(spark: SparkSession, daily: DataFrame, path: str) -> DataFrame:
+def merge_daily_counts(
+    spark: SparkSession, daily: DataFrame, path: str, last_complete: dt.date | None = None
+) -> DataFrame:
     """Merge the days of ``daily`` (day, grp, item, cnt) that the totals lack; return the totals.
 
     Days are merged in ascending order. A merged day is closed: counts that turn up for it later are not
-    added.
+    added, but :func:`late_counts` reports them. Days after ``last_complete`` are still being written and wait for a
+    later call; without it, all days are taken as complete.
     """
+    if last_complete is not None:
+        daily = daily.where(F.col("day") <= F.lit(last_complete))
     log_path = f"{path}/merged"
     log = records(spark, log_path, RECORD_SCHEMA)
     done = [r["day"] for r in log if not r["is_base"]]

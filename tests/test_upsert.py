@@ -52,6 +52,17 @@ def test_stop_while_staging_and_between_a_merge_and_its_record(spark, scratch, m
     assert totals(merge_daily_counts(spark, daily(spark, [0, 1, 2]), table)) == expected([0, 1, 2])
 
 
+def test_an_unfinished_day_waits_and_late_counts_are_reported(spark, scratch):
+    table, grown = scratch + "/t", DAY + dt.timedelta(1)
+    first = merge_daily_counts(spark, daily(spark, [0, 1]), table, last_complete=DAY)
+    assert totals(first) == expected([0])
+    more = daily(spark, [0, 1, 2]).unionByName(
+        spark.createDataFrame([(DAY, "c", "late", 4)], "day date, grp string, item string, cnt bigint"))
+    assert totals(merge_daily_counts(spark, more, table, last_complete=grown)) == expected([0, 1])
+    assert [tuple(r) for r in upsert.late_counts(spark, more, table).collect()] == [(DAY, "c", "late", 4)]
+    assert upsert.late_counts(spark, daily(spark, [0]), scratch + "/none").count() == 0
+
+
 def test_a_new_base_keeps_the_totals(spark, scratch, monkeypatch):
     monkeypatch.setattr(upsert, "DAYS_PER_BASE", 2)
     assert totals(merge_daily_counts(spark, daily(spark, [0, 1, 2]), scratch + "/t")) == expected([0, 1, 2])
