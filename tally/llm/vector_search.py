@@ -111,7 +111,6 @@ class MTree:
     @classmethod
     def build(cls, rows: DataFrame, fan: int = FAN, page_vectors: int = PAGE_VECTORS) -> MTree:
         """The tree of ``vec_id, vector``, as :func:`quantised` gives them; at least one."""
-
         longest = rows.agg(F.max(_length("vector"))).first()[0]
         # The root's centre is the origin, from which all lifted vectors are equally far.
         own = rows.select(F.lit(1).cast("long").alias("node"), "vec_id", "vector", F.lit(longest).alias("distance"))
