@@ -22,6 +22,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, functions as F
 
 from tally.llm.components import component_labels
@@ -38,6 +39,7 @@ TOP_REGISTER = (1 << 16) - 2
 # Pairs whose estimated similarity lies this many standard errors below the threshold are dropped.
 MARGIN_ERRORS = 5.0
 _ELEMENTS_AT_ONCE = 512
+_PORTION_BYTES = 2 << 20
 PAGE_SETS = 256
 CROWD = 200  # a bucket with more nodes outside its largest component is not joined with itself
 # Longs that hold the lowest bits of the registers. Unequal registers still agree on it half the time.
@@ -104,6 +106,17 @@ def set_key(elements: np.ndarray) -> bytes:
     return sums[0].to_bytes(8, "big") + sums[1].to_bytes(8, "big")
 
 
+def _portions(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
+    """The batches in slices with about ``_PORTION_BYTES`` of a column's data each, so that little is held at once."""
+    for batch in batches:
+        sizes = pc.fill_null(pc.binary_length(batch[column]), 0).to_numpy(zero_copy_only=False)
+        part = np.cumsum(sizes, dtype=np.int64) // _PORTION_BYTES
+        cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(batch)]
+        for lo, hi in zip(cuts, cuts[1:]):
+            if lo < hi:
+                yield batch.slice(lo, hi - lo)
+
+
 def _sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
     for block in blocks(texts):
         found, bounds = shingles(words(block), size)
@@ -115,7 +128,7 @@ def _sketched(docs: DataFrame, doc_id: str, text: str, size: int) -> DataFrame:
     """``id, node, n_shingles, sketch`` of each row; the node is null where the set is empty."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _portions(batches, "text"):
             nodes, counts, sketches = [], [], []
             for own in _sets(batch["text"], size):
                 nodes.append(set_key(own) if len(own) else None)
@@ -212,7 +225,7 @@ def _full_sets(needed: DataFrame, docs: DataFrame, doc_id: str, text: str, size:
     """``node, elements``: the sets of the texts whose ids are ``needed``."""
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _portions(batches, "text"):
             found = list(_sets(batch["text"], size))
             yield pa.RecordBatch.from_arrays(
                 [pa.array([set_key(x) for x in found], pa.binary()),
@@ -306,14 +319,12 @@ def _sharing_rare_shingles(nodes: DataFrame, sets: DataFrame, similarity: float)
     """
 
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for lo in range(0, len(batch), PAGE_SETS):
-                part = batch.slice(lo, PAGE_SETS)
-                own = [np.frombuffer(x.as_py(), np.int64) for x in part["elements"]]
-                of = pa.array(np.repeat(np.arange(len(own)), [len(x) for x in own]))
-                yield pa.RecordBatch.from_arrays(
-                    [part["node"].take(of), pa.array(np.concatenate(own))], ["node", "element"]
-                )
+        for batch in _portions(batches, "elements"):
+            own = [np.frombuffer(x.as_py(), np.int64) for x in batch["elements"]]
+            of = pa.array(np.repeat(np.arange(len(own)), [len(x) for x in own]))
+            yield pa.RecordBatch.from_arrays(
+                [batch["node"].take(of), pa.array(np.concatenate(own))], ["node", "element"]
+            )
 
     postings = saved(sets.select("node", "elements").mapInArrow(spread, "node binary, element long"), "shingles")
     often = postings.groupBy("element").agg(F.count("*").alias("times")).filter("times > 1")
