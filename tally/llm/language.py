@@ -14,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, SparkSession, functions as F
 
+from tally.llm.storage import bound_batches
 from tally.llm.text_arrays import Vocabulary, blocks, mix, vocabulary
 
 ORDER = 4
@@ -223,6 +224,7 @@ def identify_language(spark: SparkSession, model: LanguageModel, text: Column |
         nothing = F.lit(0.0)
         return F.struct(F.lit(UNDETERMINED).alias("lang"), nothing.alias("score"),
                         nothing.alias("cross_entropy"), F.lit(True).alias("accepted"))
+    bound_batches(spark)
     shared = spark.sparkContext.broadcast(model)
     kind = "struct<lang: string, score: double, cross_entropy: double, accepted: boolean>"
 
