@@ -7,10 +7,12 @@ adding copies. This module is pickled by value, so executors need no copy of the
 
 from __future__ import annotations
 
+import os
 import sqlite3
 import sys
 import zlib
 from collections.abc import Callable, Sequence
+from itertools import chain
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -66,6 +68,48 @@ class SqliteConnector:
         return conn
 
 
+class SqliteShard(SqliteConnector):
+    """One file of a :class:`SqliteShards` store.
+
+    It keeps a plain journal, as SQLite's write-ahead log needs memory that machines do not share. Changes
+    are not forced to disk one by one: a stopped process loses nothing, a power cut may cost the file.
+    """
+
+    def __call__(self):
+        conn = sqlite3.connect(self.path, timeout=120)
+        conn.execute("PRAGMA journal_mode=TRUNCATE")
+        conn.execute("PRAGMA synchronous=OFF")
+        return conn
+
+
+class SqliteShards:
+    """A database with one SQLite file per shard, in a folder that every executor can reach.
+
+    With rows partitioned by :func:`key_shard`, each file has a single writer, so tasks on
+    several machines do not wait for each other.
+    """
+
+    paramstyle = "qmark"
+
+    def __init__(self, folder: str, shards: int):
+        self.folder = folder
+        self.shards = shards
+
+    def for_shard(self, shard: int) -> SqliteShard:
+        return SqliteShard(os.path.join(self.folder, f"{shard:05d}.db"))
+
+
+def _of_shard(connect, shard: int) -> Callable:
+    """The connection factory for the rows of one shard; most databases hold all shards."""
+    return connect.for_shard(shard) if hasattr(connect, "for_shard") else connect
+
+
+def key_shard(key_cols: Sequence[str], shards: int) -> Column:
+    """The shard of a row, from 0, by a hash of its key."""
+    text = F.concat_ws("\x00", *[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in key_cols])
+    return (F.crc32(text) % shards).cast("int")
+
+
 def _marks(connect, n: int) -> str:
     style = getattr(connect, "paramstyle", "qmark")
     return ", ".join(["?" if style == "qmark" else "%s"] * n)
@@ -81,14 +125,15 @@ def upsert_sql(table: str, key_cols: Sequence[str], value_cols: Sequence[str], c
 
 
 def create_table(connect, table: str, ddl_columns: str, key_cols: Sequence[str]) -> None:
-    conn = connect()
-    try:
-        conn.execute(
-            f"CREATE TABLE IF NOT EXISTS {table} ({ddl_columns}, PRIMARY KEY ({', '.join(key_cols)}))"
-        )
-        conn.commit()
-    finally:
-        conn.close()
+    for shard in range(getattr(connect, "shards", 1)):
+        conn = _of_shard(connect, shard)()
+        try:
+            conn.execute(
+                f"CREATE TABLE IF NOT EXISTS {table} ({ddl_columns}, PRIMARY KEY ({', '.join(key_cols)}))"
+            )
+            conn.commit()
+        finally:
+            conn.close()
 
 
 def upsert_partitions(df: DataFrame, connect: Callable, table: str, key_cols: Sequence[str],
@@ -96,16 +141,21 @@ def upsert_partitions(df: DataFrame, connect: Callable, table: str, key_cols: Se
     """Each partition opens one connection and upserts its rows in one transaction.
 
     A failed task rolls back; a re-run task upserts the same keys again, so the table
-    never holds a key twice.
+    never holds a key twice. For a :class:`SqliteShards` store, ``df`` has a ``shard``
+    column among ``value_cols`` and one shard per partition.
     """
     sql = upsert_sql(table, key_cols, value_cols, connect)
     cols = list(key_cols) + list(value_cols)
 
     def write(rows):
-        conn = connect()
+        rows = iter(rows)
+        first = next(rows, None)
+        if first is None:
+            return
+        conn = (_of_shard(connect, first["shard"]) if "shard" in cols else connect)()
         try:
             batch = []
-            for row in rows:
+            for row in chain([first], rows):
                 batch.append(tuple(row[c] for c in cols))
                 if len(batch) >= batch_rows:
                     conn.executemany(sql, batch)
@@ -170,18 +220,18 @@ def read_sharded(spark: SparkSession, connect, query: str, shards: int, schema:
     names = [f.split()[0] for f in schema.split(",")]
 
     def read(batches):
-        conn = connect()
-        try:
-            for batch in batches:
-                for shard in batch.column(0).to_pylist():
+        for batch in batches:
+            for shard in batch.column(0).to_pylist():
+                conn = _of_shard(connect, shard)()
+                try:
                     found = conn.execute(query, (shard,))
                     while rows := found.fetchmany(batch_rows):
                         yield pa.RecordBatch.from_pydict(
                             {n: list(c) for n, c in zip(names, zip(*rows))},
                             schema=_arrow_schema(schema),
                         )
-        finally:
-            conn.close()
+                finally:
+                    conn.close()
 
     ids = spark.range(0, shards, 1, numPartitions=shards)
     return ids.mapInArrow(read, schema)

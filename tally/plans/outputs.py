@@ -86,6 +86,17 @@ def _sqlite_store(spark: SparkSession, label: str):
     return sinks.SqliteConnector(os.path.join(folder, "store.db"))
 
 
+def _shared_store(spark: SparkSession, label: str) -> sinks.SqliteShards:
+    """A new, empty store under the session's shared folder, which must be a mounted one."""
+    folder = local_path(new_output_dir(spark, label))
+    if "://" in folder:
+        raise RuntimeError(
+            f"SQLite cannot write to {folder}; pass connect= for a database every executor can reach"
+        )
+    os.makedirs(folder)
+    return sinks.SqliteShards(folder, _STORE_SHARDS)
+
+
 _STORE_DDL = "grp TEXT NOT NULL, item TEXT NOT NULL, cnt INTEGER NOT NULL, shard INTEGER NOT NULL"
 _STORE_SCHEMA = "grp string, item string, cnt bigint"
 _STORE_SHARDS = 64
@@ -107,13 +118,17 @@ def foreach_sink(spark: SparkSession, data_dir: str, connect=None,
 
 def foreach_partition_sink(spark: SparkSession, data_dir: str, connect=None,
                            table: str = "group_counts") -> DataFrame:
-    """Upsert (grp, item) counts into a database table, one connection per partition."""
-    connect = connect or _sqlite_store(spark, "partition_store")
+    """Upsert (grp, item) counts into a database table, one connection per partition.
+
+    ``connect`` opens the database; by default it is a new SQLite store in the shared folder.
+    """
+    connect = connect or _shared_store(spark, "partition_store")
     sinks.create_table(connect, table, _STORE_DDL, ["grp", "item"])
     counts = group_item_counts(log_lines(spark, data_dir)).withColumn(
-        "shard", F.pmod(F.xxhash64("grp", "item"), F.lit(_STORE_SHARDS))
+        "shard", sinks.key_shard(["grp", "item"], _STORE_SHARDS)
     )
-    sinks.upsert_partitions(counts, connect, table, ["grp", "item"], ["cnt", "shard"])
+    by_shard = counts.repartitionById(_STORE_SHARDS, F.col("shard"))
+    sinks.upsert_partitions(by_shard, connect, table, ["grp", "item"], ["cnt", "shard"])
     query = f"SELECT grp, item, cnt FROM {table} WHERE shard = ?"
     return sinks.read_sharded(spark, connect, query, _STORE_SHARDS, _STORE_SCHEMA)
 

@@ -145,6 +145,25 @@ def test_a_failed_and_repeated_task_stores_no_row_twice(spark, scratch):
     assert read.count() == 40 and read.distinct().count() == 40
 
 
+@pytest.mark.parametrize("job", [outputs.foreach_partition_sink])
+def test_counts_are_stored_in_the_shared_folder_on_a_cluster(spark, scratch, monkeypatch, job):
+    folder = write_log(spark, scratch)
+    monkeypatch.setattr(spark.sparkContext, "master", "spark://cluster.test:7077")
+    found = job(spark, folder).collect()
+    assert sorted(map(tuple, found)) == [
+        ("Beta", "a", 1), ("Beta", "a?p=1", 1), ("alpha", "%FF", 1), ("alpha", "100%", 1),
+        ("alpha", "a%2Fb+c", 1), ("beta", "a", 1), ("beta", "a#top", 1), ("beta", "caf%C3%A9", 1),
+        ("beta", "café", 1),
+    ]
+
+
+def test_rows_and_callbacks_agree_on_the_shard(spark):
+    df = spark.createDataFrame([("a", "é", 1), ("", "x", 2), (None, "y", 3), ("b", None, 4)], "g string, i string, n int")
+    by_row = sinks.RowUpsert(None, "t", ["g", "i", "n"], [], 64)
+    for row in df.withColumn("shard", sinks.key_shard(["g", "i", "n"], 64)).collect():
+        assert row["shard"] == by_row.shard_of(row)
+
+
 def test_a_record_from_the_future_drops_no_hit(spark, scratch):
     """A clock days ahead in the first file; then hits on time, one file at a time, with a restart."""
     import os
