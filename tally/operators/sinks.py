@@ -192,11 +192,12 @@ class RowUpsert:
         self.shards = shards
         self.sql = upsert_sql(table, self.key_cols, self.value_cols + ["shard"], connect)
 
-    def _conn(self):
-        key = (id(type(self)), getattr(self.connect, "path", id(self.connect)))
+    def _conn(self, shard: int):
+        connect = _of_shard(self.connect, shard)
+        key = (id(type(self)), getattr(connect, "path", id(connect)))
         conn = _OPEN.get(key)
         if conn is None:
-            conn = self.connect()
+            conn = connect()
             conn.isolation_level = None
             _OPEN[key] = conn
         return conn
@@ -206,8 +207,9 @@ class RowUpsert:
         return zlib.crc32(text.encode("utf-8")) % self.shards
 
     def __call__(self, row) -> None:
-        values = [row[c] for c in self.key_cols + self.value_cols] + [self.shard_of(row)]
-        self._conn().execute(self.sql, values)
+        shard = self.shard_of(row)
+        values = [row[c] for c in self.key_cols + self.value_cols] + [shard]
+        self._conn(shard).execute(self.sql, values)
 
 
 def read_sharded(spark: SparkSession, connect, query: str, shards: int, schema: str,

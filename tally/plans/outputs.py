@@ -75,17 +75,6 @@ def text_sink(spark: SparkSession, data_dir: str, out_dir: str | None = None) ->
     return dense_positions(parsed, by_hits()).select("pos", "line")
 
 
-def _sqlite_store(spark: SparkSession, label: str):
-    if not spark.sparkContext.master.startswith("local"):
-        raise RuntimeError(
-            "the default SQLite store is visible to one machine only; pass connect= for a "
-            "database every executor can reach"
-        )
-    folder = local_path(new_output_dir(spark, label))
-    os.makedirs(folder)
-    return sinks.SqliteConnector(os.path.join(folder, "store.db"))
-
-
 def _shared_store(spark: SparkSession, label: str) -> sinks.SqliteShards:
     """A new, empty store under the session's shared folder, which must be a mounted one."""
     folder = local_path(new_output_dir(spark, label))
@@ -106,12 +95,14 @@ def foreach_sink(spark: SparkSession, data_dir: str, connect=None,
                  table: str = "group_counts") -> DataFrame:
     """Hand every (grp, item) count to a per-row callback on the executors; read the store.
 
-    The callback upserts on (grp, item), so a retried task stores no row twice.
+    The callback upserts on (grp, item), so a retried task stores no row twice. ``connect``
+    opens the store; by default it is a new SQLite store in the shared folder.
     """
-    connect = connect or _sqlite_store(spark, "foreach_store")
+    connect = connect or _shared_store(spark, "foreach_store")
     sinks.create_table(connect, table, _STORE_DDL, ["grp", "item"])
     counts = group_item_counts(log_lines(spark, data_dir))
-    counts.foreach(sinks.RowUpsert(connect, table, ["grp", "item"], ["cnt"], _STORE_SHARDS))
+    by_shard = counts.repartitionById(_STORE_SHARDS, sinks.key_shard(["grp", "item"], _STORE_SHARDS))
+    by_shard.foreach(sinks.RowUpsert(connect, table, ["grp", "item"], ["cnt"], _STORE_SHARDS))
     query = f"SELECT grp, item, cnt FROM {table} WHERE shard = ?"
     return sinks.read_sharded(spark, connect, query, _STORE_SHARDS, _STORE_SCHEMA)
 

@@ -145,7 +145,7 @@ def test_a_failed_and_repeated_task_stores_no_row_twice(spark, scratch):
     assert read.count() == 40 and read.distinct().count() == 40
 
 
-@pytest.mark.parametrize("job", [outputs.foreach_partition_sink])
+@pytest.mark.parametrize("job", [outputs.foreach_partition_sink, outputs.foreach_sink])
 def test_counts_are_stored_in_the_shared_folder_on_a_cluster(spark, scratch, monkeypatch, job):
     folder = write_log(spark, scratch)
     monkeypatch.setattr(spark.sparkContext, "master", "spark://cluster.test:7077")
