@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tally.operators.ranking import top_n_per_group
+from tally.plans.words import count_words_in_files
 from tally.session import checkpointed
 from tally.sources.tables import read_table
 
@@ -47,8 +48,7 @@ def distinctive_words_per_file(spark: SparkSession, data_dir: str, n: int = 10)
     """
     lines = read_table(spark, data_dir, "text_lines")
     files = lines.select("file_name").distinct().count()
-    words = lines.select("file_name", F.explode(plain_words("line")).alias("word"))
-    counts = checkpointed(words.groupBy("file_name", "word").agg(F.count(F.lit(1)).alias("cnt")))
+    counts = checkpointed(count_words_in_files(lines, plain_words("line")))
     spread = counts.groupBy("word").agg(F.count(F.lit(1)).alias("n_files")).where(F.col("n_files") < files)
     rarity = F.log(F.lit(float(files)) / F.col("n_files"))
     scored = counts.join(spread, "word").withColumn("score", F.round(F.col("cnt") * rarity, 6))

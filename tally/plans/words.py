@@ -7,6 +7,8 @@ a frequent word reaches the exchange as one row per input split.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -16,7 +18,7 @@ from tally.operators.ranking import top_n_per_group
 from tally.operators.sinks import tuple_line, write_lines
 from tally.operators.sketches import approx_distinct
 from tally.operators.udfs import nfc_lower
-from tally.session import new_output_dir
+from tally.session import checkpointed, new_output_dir
 from tally.sources.tables import read_table
 
 def by_frequency() -> list:
@@ -40,6 +42,37 @@ def count_words(words: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
     return words.groupBy(*keys, "word").agg(F.count(F.lit(1)).alias("cnt"))
 
 
+PART_BYTES = 4 << 20
+
+
+def count_words_in_files(lines: DataFrame, tokens: Column, part_bytes: int = PART_BYTES) -> DataFrame:
+    """``file_name, word, cnt``: how often each of a line's ``tokens`` occurs within each file.
+
+    Nearly every word of a file is rare in it, so the counts are almost as many as the words, and what a task
+    holds depends on the text it gets. Lines are therefore dealt out by file, about ``part_bytes`` of text to
+    a task. The words of a larger file are counted in pieces and then added up.
+    """
+    size = F.sum(F.octet_length("line")).alias("size")
+    sizes = lines.groupBy("file_name").agg(size)
+    is_large = F.col("size") > part_bytes
+    total, n_large = sizes.agg(F.sum("size"), F.count_if(is_large)).first()
+    parts = max(lines.sparkSession.sparkContext.defaultParallelism, math.ceil((total or 0) / part_bytes))
+
+    def counted(some: DataFrame, *keys: str) -> DataFrame:
+        words = some.repartition(parts, *keys).select(*keys, F.explode(tokens).alias("word"))
+        return count_words(words, keys)
+
+    if not n_large:
+        return counted(lines, "file_name")
+    large = F.broadcast(checkpointed(sizes.where(is_large)))  # at most total / part_bytes files
+    piece = F.pmod(F.xxhash64("line_id"), F.ceil(F.col("size") / part_bytes))
+    pieces = counted(lines.join(large, "file_name").withColumn("_piece", piece), "file_name", "_piece")
+    added = pieces.repartition(parts, "file_name", "word").groupBy("file_name", "word").agg(
+        F.sum("cnt").alias("cnt")
+    )
+    return counted(lines.join(large, "file_name", "left_anti"), "file_name").unionByName(added)
+
+
 def word_count_of(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Occurrences of every token, most frequent first, ties by word."""
     return count_words(words_of(lines, line_col)).orderBy(*by_frequency())
@@ -76,8 +109,7 @@ def word_count_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def word_count_per_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """Occurrences of each word within each file."""
-    words = words_of(_lines(spark, data_dir), keep=("file_name",))
-    return count_words(words, ("file_name",))
+    return count_words_in_files(_lines(spark, data_dir), split_tokens("line"))
 
 
 def top_words_per_file(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:

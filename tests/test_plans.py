@@ -5,6 +5,8 @@ from __future__ import annotations
 import contextlib
 import io
 
+from pyspark.sql import functions as F
+
 from tally.plans import log_counts, pairs, rankings, words
 
 
@@ -71,3 +73,16 @@ def test_normalising_udf_runs_after_the_first_count(spark, sf001):
     # The Python step sits above the raw-token aggregate, so it sees distinct tokens only.
     below = text[text.index("ArrowEvalPython"):]
     assert below.count("HashAggregate") >= 2
+
+
+def test_words_of_a_file_are_counted_in_parts_that_follow_the_text(spark):
+    names = F.when(F.col("id") % 2 == 0, "large").otherwise(F.concat(F.lit("f"), (F.col("id") % 40).cast("string")))
+    line = F.concat_ws(" ", F.lit("the"), (F.col("id") % 7).cast("string"), F.lit("the"), F.col("id").cast("string"))
+    lines = spark.range(4000).select(F.col("id").alias("line_id"), names.alias("file_name"), line.alias("line"))
+    plain = lines.select("file_name", F.explode(F.split("line", " ")).alias("word")).groupBy("file_name", "word").count()
+    for part_bytes in (1 << 20, 2000):  # all files in whole; the large one in pieces
+        found = words.count_words_in_files(lines, F.split("line", " "), part_bytes)
+        assert found.count() == plain.count() and found.exceptAll(plain).count() == 0
+    small = lines.where(F.col("file_name") != "large")
+    counts = words.count_words_in_files(small, F.split("line", " "), 2000)
+    assert counts.rdd.getNumPartitions() == 14  # of 27,445 bytes
